@@ -39,7 +39,7 @@ def tumbling_counts(
     )
 
 
-def sliding_counts(
+def hop_counts_ms(
     df: DataFrame,
     keys: Sequence[str],
     ts_ms: str,
@@ -47,9 +47,10 @@ def sliding_counts(
     slide_ms: int,
     *,
     closed_before: Column | str | None = None,
+    weight: Column | str | None = None,
     out: str = "cnt",
 ) -> DataFrame:
-    """Rows per key per hop window of ``size_ms`` sliding by ``slide_ms``.
+    """Rows (or summed ``weight``) per key per hop window, keyed by window end ``_we`` in ms.
 
     Each row lies in ``size_ms / slide_ms`` windows.  Instead of expanding
     every row that many times, rows are first counted per (key, slide, first
@@ -58,8 +59,7 @@ def sliding_counts(
 
     ``closed_before`` (epoch ms, optional) makes a row count only toward
     windows whose end is greater than it: the windows that were still open
-    when the row arrived.  Output: keys, window_start, window_end (epoch ms
-    bigints ``_ws``/``_we`` are converted to timestamps) and ``out``.
+    when the row arrived.
     """
     if size_ms % slide_ms:
         raise ValueError("the window size must be a multiple of the slide")
@@ -73,16 +73,31 @@ def sliding_counts(
         first = F.when(cut.isNull(), F.lit(1)).otherwise(
             F.greatest(F.lit(1), F.floor(cut / F.lit(slide_ms)) - slide_idx + 1)
         ).cast("bigint")
+    w = F.lit(1).cast("bigint") if weight is None else col_of(weight)
     pre = (
-        df.select(*keys, slide_idx.alias("_s"), first.alias("_f"))
+        df.select(*keys, slide_idx.alias("_s"), first.alias("_f"), w.alias("_w"))
         .where(F.col("_f") <= per_row)
         .groupBy(*keys, "_s", "_f")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("_w").alias("_n"))
     )
     expanded = pre.select(
         *keys, "_s", "_n", F.explode(F.sequence(F.col("_f"), F.lit(per_row).cast("bigint"))).alias("_j")
     ).withColumn("_we", (F.col("_s") + F.col("_j")) * slide_ms)
-    counted = expanded.groupBy(*keys, "_we").agg(F.sum("_n").alias(out))
+    return expanded.groupBy(*keys, "_we").agg(F.sum("_n").alias(out))
+
+
+def sliding_counts(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts_ms: str,
+    size_ms: int,
+    slide_ms: int,
+    *,
+    closed_before: Column | str | None = None,
+    out: str = "cnt",
+) -> DataFrame:
+    """Rows per key per hop window: keys, window_start, window_end (timestamps) and ``out``."""
+    counted = hop_counts_ms(df, keys, ts_ms, size_ms, slide_ms, closed_before=closed_before, out=out)
     return counted.select(
         *keys,
         ms_to_ts(F.col("_we") - size_ms).alias("window_start"),
