@@ -93,3 +93,43 @@ def test_changelog_stream_records_each_batch(spark, sf001, tmp_path):
             final.pop(r["username"], None)
     _, want = duck_rows(reference_sql("upsert_latest"), sf001)
     assert final == dict(want)
+
+
+SEQUENTIAL = {
+    "match_sequence_stream": (["login_log"], "match_sequence"),
+    "match_within_stream": (["order_log"], "match_within"),
+    "order_timeouts_stream": (["order_log"], "order_timeouts"),
+}
+ORDER.update({"login_log": "event_id", "order_log": "event_id", "sensor_readings": "seq"})
+
+
+@pytest.mark.parametrize("name", sorted(SEQUENTIAL))
+def test_sequential_stream_with_restart_equals_batch(spark, sf001, tmp_path, name):
+    from eventlens.streaming import sequential
+
+    tables, sql = SEQUENTIAL[name]
+    data = tmp_path / "data"
+    data.mkdir()
+    out = str(tmp_path / "job")
+    fn = getattr(sequential, name)
+    for table in tables:
+        add_parts(sf001, str(data), table, range(0, 2))
+    fn(spark, str(data), out=out, max_files=1, finish=False)
+    for table in tables:
+        add_parts(sf001, str(data), table, range(2, PARTS))
+    assert_same(fn(spark, str(data), out=out, max_files=1, finish=True), reference_sql(sql), sf001)
+
+
+def test_reconcile_and_rising_streams_equal_batch(spark, sf001, tmp_path):
+    from eventlens.plans import events, ledgers
+    from eventlens.streaming import sequential
+    from collections import Counter
+
+    data = tmp_path / "data"
+    data.mkdir()
+    for table in ["app_ledger", "bank_ledger", "sensor_readings"]:
+        add_parts(sf001, str(data), table, range(0, PARTS))
+    rec = sequential.reconcile_stream(spark, str(data), out=str(tmp_path / "r"), max_files=1)
+    assert Counter(map(tuple, rec.collect())) == Counter(map(tuple, ledgers.reconcile(spark, sf001).collect()))
+    alerts = sequential.rising_alert_stream(spark, str(data), out=str(tmp_path / "a"), max_files=1)
+    assert Counter(map(tuple, alerts.collect())) == Counter(map(tuple, events.rising_alert(spark, sf001).collect()))
