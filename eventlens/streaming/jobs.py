@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import ms_to_ts
@@ -466,8 +466,6 @@ def session_count_stream(
     store = BatchStore(spark, f"{out}/state")
 
     def stitch(rows: DataFrame) -> DataFrame:
-        from pyspark.sql import Window
-
         w = Window.partitionBy("user").orderBy("_first", "_last")
         prev_last = F.max("_last").over(w.rowsBetween(Window.unboundedPreceding, -1))
         marked = rows.withColumn("_new", F.coalesce((F.col("_first") - prev_last) > gap_ms, F.lit(True)).cast("int"))
@@ -500,3 +498,191 @@ def session_count_stream(
     if last is not None:
         emit(last[1].drop("batch_id")).write.mode("overwrite").parquet(f"{out}/state/at_end")
     return _emitted(store, out)
+
+
+def window_revisions_stream(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, max_files: int | None = None,
+    size_ms: int = TEN_S, delay_ms: int = 5_000, lateness_ms: int = 5_000,
+) -> DataFrame:
+    """Per-user window counts: a first firing when each window closes, then one correction per straggler.
+
+    State per open window: its on-time count, corrections so far and whether
+    it fired.  A window leaves the state once the watermark is past its
+    lateness; rows later than that go to the ``diverted`` table.
+    """
+    out = _out(spark, out, "window_revisions_stream")
+    store = BatchStore(spark, f"{out}/state")
+    last_of = F.col("_ws") + (size_ms - 1)
+
+    def revision_rows(df: DataFrame) -> DataFrame:
+        return df.select(
+            "user", ms_to_ts("_ws").alias("window_start"), ms_to_ts(F.col("_ws") + size_ms).alias("window_end"),
+            F.col("revision").cast("bigint").alias("revision"),
+            F.when(F.col("revision") == 0, F.lit("first")).otherwise(F.lit("correction")).alias("label"),
+            F.col("cnt").cast("bigint").alias("cnt"),
+        )
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("ts").isNotNull()).persist()
+        carried = _high_water(store, batch_id)
+        marked = _marked(rows, "ts", "offset", carried).withColumn("_ws", F.col("ts") - F.pmod("ts", F.lit(size_ms)))
+        wm = F.col("prev_max") - delay_ms - 1
+        marked = marked.withColumn(
+            "_cls", F.when(wm.isNull() | (wm < last_of), 0).when(wm < last_of + lateness_ms, 1).otherwise(2)
+        )
+        prev = store.previous("windows", batch_id)
+        fresh = marked.where("_cls = 0").groupBy("user", "_ws").agg(F.count(F.lit(1)).alias("on_time"))
+        fresh = fresh.select("user", "_ws", "on_time", F.lit(0).cast("bigint").alias("n_corr"), F.lit(False).alias("fired"))
+        if prev is not None:
+            fresh = prev.drop("batch_id").unionByName(fresh)
+        windows = fresh.groupBy("user", "_ws").agg(
+            F.sum("on_time").alias("on_time"), F.sum("n_corr").alias("n_corr"), F.max("fired").alias("fired")
+        ).persist()
+        # Corrections of this batch, numbered after the window's earlier ones.
+        corr = marked.where("_cls = 1").select("user", "_ws", "offset")
+        wr = Window.partitionBy("user", "_ws").orderBy("offset")
+        corr = corr.withColumn("_r", F.row_number().over(wr))
+        w = windows.select(F.col("user").alias("_u"), F.col("_ws").alias("_w"), "on_time", "n_corr")
+        corr = corr.join(w, F.col("user").eqNullSafe(F.col("_u")) & (F.col("_ws") == F.col("_w")), "left")
+        corr = corr.select(
+            "user", "_ws",
+            (F.when(F.col("on_time") > 0, 1).otherwise(0) + F.col("n_corr") + F.col("_r") - 1).alias("revision"),
+            (F.col("on_time") + F.col("n_corr") + F.col("_r")).alias("cnt"),
+        )
+        added = marked.where("_cls = 1").groupBy("user", "_ws").agg(F.count(F.lit(1)).alias("_added"))
+        new_hw = _save_high_water(store, batch_id, rows, "ts", carried)
+        hw_wm = F.lit(new_hw).cast("bigint") - delay_ms - 1
+        closes = hw_wm >= last_of
+        firsts = windows.where(~F.col("fired") & (F.col("on_time") > 0) & closes).select(
+            "user", "_ws", F.lit(0).alias("revision"), F.col("on_time").alias("cnt")
+        )
+        store.put("revisions", batch_id, revision_rows(firsts.unionByName(corr)))
+        store.put("diverted", batch_id, marked.where("_cls = 2").select("offset", "user", "url", "ts", "received"))
+        a = added.select(F.col("user").alias("_u"), F.col("_ws").alias("_w"), "_added")
+        nxt = windows.join(a, F.col("user").eqNullSafe(F.col("_u")) & (F.col("_ws") == F.col("_w")), "left").select(
+            "user", "_ws", "on_time", (F.col("n_corr") + F.coalesce("_added", F.lit(0))).alias("n_corr"),
+            (F.col("fired") | ((F.col("on_time") > 0) & closes)).alias("fired"),
+        )
+        store.put("windows", batch_id, nxt.where(~(hw_wm >= last_of + lateness_ms)))
+        windows.unpersist()
+        rows.unpersist()
+
+    run_available(table_stream(spark, data_dir, "click_log", max_files=max_files).writeStream.foreachBatch(step),
+                  f"{out}/checkpoint")
+    last = store.latest("windows")
+    if last is not None:
+        # End of input fires every window that has on-time rows and has not fired.
+        pending = last[1].where(~F.col("fired") & (F.col("on_time") > 0)).select(
+            "user", "_ws", F.lit(0).alias("revision"), F.col("on_time").alias("cnt"))
+        revision_rows(pending).write.mode("overwrite").parquet(f"{out}/state/at_end")
+    revisions = store.all("revisions").drop("batch_id")
+    try:
+        return revisions.unionByName(spark.read.parquet(f"{out}/state/at_end"))
+    except Exception:
+        return revisions
+
+
+def ingest_time_count_stream(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, max_files: int | None = None, size: str = "10 seconds"
+) -> DataFrame:
+    """Clicks per user per window of the wall-clock time at which the stream reads them."""
+    out = _out(spark, out, "ingest_time_count_stream")
+    clicks = table_stream(spark, data_dir, "click_log", max_files=max_files).withColumn("read_at", F.current_timestamp())
+    counts = clicks.groupBy("user", F.window("read_at", size).alias("w")).agg(F.count(F.lit(1)).alias("cnt")).select(
+        "user", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"
+    )
+    result = KeyedResult(spark, f"{out}/result", ["user", "window_start"])
+    run_available(counts.writeStream.outputMode("update").foreachBatch(result.write_batch), f"{out}/checkpoint")
+    return result.current().select("user", "window_start", "window_end", "cnt")
+
+
+def throttled_stats_stream(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, max_files: int | None = None,
+    period: str | None = None,
+) -> DataFrame:
+    """Per-shop payment statistics kept current but published once per ``period`` of wall-clock time.
+
+    With ``period`` set the query runs on a processing-time trigger: entries
+    accumulate in state and each trigger publishes the shops they changed,
+    stamped with the publication time.  Without it, everything available is
+    processed and published now.  Returns every publication.
+    """
+    out = _out(spark, out, "throttled_stats_stream")
+    app = table_stream(spark, data_dir, "app_ledger", max_files=max_files)
+    v = F.col("amount_cents")
+    stats = app.groupBy("shop_id").agg(
+        F.min(v).alias("_min"), F.max(v).alias("_max"), F.sum(v).alias("_sum"), F.count(v).alias("_n")
+    )
+    store = BatchStore(spark, f"{out}/state")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        store.put("published", batch_id, batch.select(
+            "shop_id", F.current_timestamp().alias("published_at"), *stats_columns("_min", "_max", "_sum", "_n", "_cents")
+        ))
+
+    writer = stats.writeStream.outputMode("update").foreachBatch(publish)
+    if period:
+        # Runs until stopped; publications accumulate under `out`.
+        writer.option("checkpointLocation", f"{out}/checkpoint").trigger(processingTime=period).start()
+    else:
+        run_available(writer, f"{out}/checkpoint")
+    return store.all("published").select(
+        "batch_id", "shop_id", "published_at", "min_cents", "max_cents", "sum_cents", "n", "mean_cents"
+    )
+
+
+def control_filter_stream(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Clicks of the user named by the control in force at the click's time, with controls as a second stream.
+
+    Controls arrive in time order, so once the control stream has passed a
+    click's time no later control can change the answer: such clicks are
+    decided; the others wait in state.  The control history is small and is
+    read by every task deciding clicks.  End of input decides the rest.
+    """
+    from eventlens.operators.joins import as_of_value
+
+    out = _out(spark, out, "control_filter_stream")
+    store = BatchStore(spark, f"{out}/state")
+    click_cols = ["offset", "user", "url", "ts", "received"]
+    clicks = table_stream(spark, data_dir, "click_log", max_files=max_files).select(
+        F.lit("click").alias("_src"), *click_cols, F.lit(None).cast("bigint").alias("seq"),
+        F.lit(None).cast("string").alias("query"),
+    )
+    controls = table_stream(spark, data_dir, "control_feed", max_files=max_files).select(
+        F.lit("control").alias("_src"), F.lit(None).cast("bigint").alias("offset"),
+        F.lit(None).cast("string").alias("user"), F.lit(None).cast("string").alias("url"),
+        "ts", F.lit(None).cast("bigint").alias("received"), "seq", "query",
+    )
+
+    def decide(pending: DataFrame, history: DataFrame) -> DataFrame:
+        tagged = as_of_value(pending, history, event_ts="ts", control_ts="ts", control_order="seq",
+                             control_value="query", out="_query")
+        return tagged.where(F.col("_query") == F.col("user")).select(*click_cols)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        new_ctl = batch.where(F.col("_src") == "control").select("seq", "query", "ts")
+        prev_ctl = store.previous("controls", batch_id)
+        history = new_ctl if prev_ctl is None else prev_ctl.drop("batch_id").unionByName(new_ctl)
+        store.put("controls", batch_id, history)
+        history = store.get("controls", batch_id).drop("batch_id")
+        top = history.agg(F.max("ts").alias("m")).first()["m"]
+        new_clicks = batch.where((F.col("_src") == "click") & F.col("ts").isNotNull()).select(*click_cols)
+        prev_pending = store.previous("pending", batch_id)
+        pending = new_clicks if prev_pending is None else prev_pending.drop("batch_id").unionByName(new_clicks)
+        ready = F.lit(top).isNotNull() & (F.col("ts") < F.lit(top))
+        store.put("passed", batch_id, decide(pending.where(ready), history))
+        store.put("pending", batch_id, pending.where(~ready))
+        batch.unpersist()
+
+    run_available(clicks.unionByName(controls).writeStream.foreachBatch(step), f"{out}/checkpoint")
+    passed = store.all("passed").select(*click_cols)
+    last = store.latest("pending")
+    ctl = store.latest("controls")
+    if last is not None and ctl is not None:
+        decide(last[1].select(*click_cols), ctl[1].drop("batch_id")).write.mode("overwrite").parquet(
+            f"{out}/state/at_end")
+        passed = passed.unionByName(spark.read.parquet(f"{out}/state/at_end"))
+    return passed

@@ -12,7 +12,7 @@ from tests.compare import assert_same, duck_rows
 
 ORDER = {
     "behavior_log": "pos", "click_log": "offset", "app_ledger": "entry_id", "bank_ledger": "entry_id",
-    "word_lines": "line_no",
+    "word_lines": "line_no", "control_feed": "seq",
 }
 
 CASES = {
@@ -29,6 +29,8 @@ CASES = {
     "sql_tumble_count_stream": (["click_log"], "sql_tumble_count"),
     "late_rows_stream": (["click_log"], "late_rows"),
     "session_count_stream": (["click_log"], "session_count"),
+    "window_revisions_stream": (["click_log"], "window_revisions"),
+    "control_filter_stream": (["click_log", "control_feed"], "control_filter"),
 }
 
 PARTS = 4
