@@ -243,3 +243,15 @@ def test_changes_between_snapshots(spark):
     assert rows(changes(old, new, "k", "v"), "op", "k", "v") == [
         ("+I", "c", "1"), ("+U", "a", "2"), ("-D", "b", "1"), ("-U", "a", "1")
     ]
+
+
+def test_queue_records_keep_lines_byte_for_byte(spark):
+    from eventlens.sources.kafka import as_records
+
+    # Made-up lines for the test: tabs, spaces, empty text and non-Latin words.
+    lines = ["a\tb", "  two  spaces ", "", "Ωmega ☃", "a\tb"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    recs = as_records(df)
+    assert [f.dataType.simpleString() for f in recs.schema.fields] == ["binary", "string"]
+    assert sorted(r["value"] for r in recs.collect()) == sorted(lines)
+    assert all(r["key"] is None for r in recs.collect())
