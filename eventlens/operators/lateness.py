@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.scan import arrival_high_water
+from eventlens.session import materialize
 
 ON_TIME, CORRECTION, DIVERTED = "on_time", "correction", "diverted"
 
@@ -41,7 +42,10 @@ def classify(
     delay_ms: int,
     lateness_ms: int = 0,
 ) -> DataFrame:
-    """Add ``_ws`` (window start, ms) and ``lateness_class`` to rows with a non-null time."""
+    """Add ``_ws`` (window start, ms) and ``lateness_class`` to rows with a non-null time.
+
+    The result is materialised: the jobs split it into several outputs.
+    """
     rows = df.where(F.col(ts_ms).isNotNull())
     marked = with_watermark(rows, ts_ms, arrival, delay_ms)
     ws = F.col(ts_ms) - F.pmod(F.col(ts_ms), F.lit(size_ms))
@@ -52,7 +56,7 @@ def classify(
         .when(wm < last + F.lit(lateness_ms), F.lit(CORRECTION))
         .otherwise(F.lit(DIVERTED))
     )
-    return marked.withColumn("_ws", ws).withColumn("lateness_class", cls)
+    return materialize(marked.withColumn("_ws", ws).withColumn("lateness_class", cls))
 
 
 def window_fires(classified: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:

@@ -55,6 +55,8 @@ def prefix_fold(
     data = df.withColumn("_chunk", chunk)
     for name, (_, c) in aggs.items():
         data = data.withColumn(f"_v_{name}", F.col(c) if isinstance(c, str) else c)
+    # The summary branch reads only the chunk and value columns and is
+    # partially aggregated before its shuffle: one row per chunk per task.
     order_struct = F.struct(*[F.col(o) for o in order])
 
     summary_aggs = []

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.scan import prefix_fold
+from eventlens.session import materialize
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, out: str = "_pos") -> DataFrame:
@@ -40,6 +41,8 @@ def repeats(
     data = prefix_fold(
         data, keys, order, chunk, {"_pos": ("count", F.lit(1)), "_hits": ("count", F.when(F.col("_hit"), F.lit(1)))}
     )
+    # The numbered rows feed one join per step; number them once.
+    data = materialize(data.select(*keys, "_pos", "_hits", "_hit", *carry))
     hits = data.where("_hit").select(*keys, "_pos", "_hits", *carry)
     # A run of n hits ends at p when the hit count rose by n over the last n rows.
     ends = hits.alias("e")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.scan import prefix_fold
+from eventlens.session import materialize
 
 
 def greedy_chain(times: str, period_ms: int) -> F.Column:
@@ -82,6 +83,7 @@ def rising_alerts(
     r = prefix_fold(
         r, [key], [ts_ms, seq], chunk, {"_seg": ("count", F.when(F.col("_dir") < 0, F.lit(1)))}, inclusive=True
     )
+    r = materialize(r.select(key, ts_ms, "_dir", "_seg"))
     segs = (
         r.where(F.col("_dir") > 0)
         .groupBy(key, "_seg")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import col_of, ms_to_ts, window_floor
+from eventlens.session import materialize
 
 
 def tumbling_counts(
@@ -132,9 +133,9 @@ def session_counts(
     local = rows.withColumn(
         "_new", F.coalesce((F.col("_t") - F.lag("_t").over(w)) > gap_ms, F.lit(True)).cast("int")
     ).withColumn("_ls", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = local.groupBy(*keys, "_c", "_ls").agg(
+    sessions = materialize(local.groupBy(*keys, "_c", "_ls").agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.count(F.lit(1)).alias("_n")
-    )
+    ))
 
     # Stitch: does each chunk's first local session continue the previous chunk's last one?
     chunks = sessions.groupBy(*keys, "_c").agg(
