@@ -127,14 +127,23 @@ def _key_cond_renamed(keys: Sequence[str]) -> Column:
     return cond
 
 
-def order_chunks(df: DataFrame, order_col: str, n_chunks: int) -> Column:
+def order_bounds(df: DataFrame, order_col: str) -> tuple[int | None, int | None]:
+    """Minimum and maximum of an order column (two scalars)."""
+    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    return (row["lo"], row["hi"]) if row is not None else (None, None)
+
+
+def order_chunks(
+    df: DataFrame, order_col: str, n_chunks: int, bounds: tuple[int | None, int | None] | None = None
+) -> Column:
     """Equal-width chunks of an integral arrival-order column.
 
     Arrival positions are dense, so equal width gives chunks of about equal
-    row count.  Reads the column's minimum and maximum (two scalars) once.
+    row count.  ``bounds`` may be any range covering the column (for example
+    that of the raw table, cheaper to read than a parsed one); otherwise the
+    column's minimum and maximum are read once.
     """
-    row = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    lo, hi = (row["lo"], row["hi"]) if row is not None else (None, None)
+    lo, hi = bounds if bounds is not None else order_bounds(df, order_col)
     if lo is None:
         return F.lit(0).cast("bigint")
     width = max(1, -(-(hi - lo + 1) // max(1, n_chunks)))
@@ -147,6 +156,7 @@ def arrival_high_water(
     order_col: str,
     out_col: str = "prev_max_ts",
     n_chunks: int = 4096,
+    bounds: tuple[int | None, int | None] | None = None,
 ) -> DataFrame:
     """For each row, the largest ``ts_col`` among rows with a smaller ``order_col``.
 
@@ -156,7 +166,7 @@ def arrival_high_water(
     The global order is split into ``n_chunks`` ranges so no task holds more
     than its share of rows.
     """
-    chunk = order_chunks(df, order_col, n_chunks)
+    chunk = order_chunks(df, order_col, n_chunks, bounds)
     return prefix_fold(
         df,
         keys=[],

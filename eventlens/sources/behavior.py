@@ -26,30 +26,36 @@ def parse_behavior(lines: DataFrame, line_col: str = "line", pos_col: str = "pos
     One split with a limit of six keeps fields one to five apart and leaves the
     rest of the line (ignored) in a sixth part.  Dropping trailing empty fields
     only matters when the fifth field would be empty, which is invalid anyway.
+    The split is computed once per line and the fields are read from it.
     """
-    line = F.col(line_col)
-    parts = F.split(line, ",", 6)
+    split = lines.select(F.col(pos_col).alias("pos"), F.col(line_col).alias("raw"), F.split(line_col, ",", 6).alias("_p"))
+    parts = F.col("_p")
     valid = (F.size(parts) >= 5) & F.get(parts, 4).rlike(SECONDS_FIELD)
 
     def field(i: int) -> Column:
         return F.when(valid, F.get(parts, i))
 
     seconds = F.when(valid, F.get(parts, 4).cast("bigint"))
-    return lines.select(
-        F.col(pos_col).alias("pos"),
+    return split.select(
+        "pos",
         field(0).alias("user_id"),
         field(1).alias("product_id"),
         field(2).alias("category_id"),
         field(3).alias("type"),
         F.timestamp_seconds(seconds).alias("ts"),
         valid.alias("valid"),
-        line.alias("raw"),
+        "raw",
     )
 
 
 def behavior_views(lines: DataFrame, view_type: str = "pv") -> DataFrame:
     """Valid lines whose type is exactly ``view_type``: pos, user_id, product_id, ts_ms."""
-    parsed = parse_behavior(lines)
-    return parsed.where(F.col("valid") & (F.col("type") == view_type)).select(
-        "pos", "user_id", "product_id", (F.unix_seconds("ts") * 1000).alias("ts_ms")
+    split = lines.select("pos", F.split("line", ",", 6).alias("_p"))
+    parts = F.col("_p")
+    keep = (F.size(parts) >= 5) & (F.get(parts, 3) == view_type) & F.get(parts, 4).rlike(SECONDS_FIELD)
+    return split.where(keep).select(
+        "pos",
+        F.get(parts, 0).alias("user_id"),
+        F.get(parts, 1).alias("product_id"),
+        (F.get(parts, 4).cast("bigint") * 1000).alias("ts_ms"),
     )

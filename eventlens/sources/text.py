@@ -23,11 +23,12 @@ def parse_key_time(lines: DataFrame, line_col: str = "line", id_col: str = "line
     exactly.  Splitting with a limit of three keeps fields one and two apart
     and leaves the rest (ignored) in a third part.
     """
-    parts = F.split(F.col(line_col), " ", 3)
+    split = lines.select(F.col(id_col).alias("line_no"), F.split(F.col(line_col), " ", 3).alias("_p"))
+    parts = F.col("_p")
     valid = (F.size(parts) >= 2) & F.get(parts, 1).rlike(INTEGER_FIELD)
     seconds = F.when(valid, F.get(parts, 1).cast("bigint"))
-    return lines.select(
-        F.col(id_col).alias("line_no"),
+    return split.select(
+        "line_no",
         F.when(valid, F.get(parts, 0)).alias("key"),
         F.timestamp_seconds(seconds).alias("ts"),
         valid.alias("valid"),
