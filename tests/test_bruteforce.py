@@ -134,3 +134,27 @@ def test_throttled_stats(spark, data_root, scale):
         "shop_id", F.unix_millis("fire_time"), "min_cents", "max_cents", "sum_cents", "n", "mean_cents"
     )
     assert Counter(tuple(r) for r in res.collect()) == Counter(throttled_by_hand(app))
+
+
+def machine_by_hand(logins, machine):
+    per_user = defaultdict(list)
+    for event_id, user, result, ts in logins:
+        per_user[user].append((ts, event_id, "fail" if result == "fail" else "success"))
+    out = []
+    for user, rows in per_user.items():
+        state = machine.start
+        for ts, event_id, sym in sorted(rows):
+            if (state, sym) in machine.alerts:
+                out.append((user, event_id, ts))
+            state = machine.transitions[(state, sym)]
+    return out
+
+
+@pytest.mark.parametrize("chunk_ms", [60_000, 3_600_000, 10**12])
+def test_state_machine_across_chunks(spark, data_root, chunk_ms):
+    from pyspark.sql import functions as F
+
+    d = f"{data_root}/odd"
+    logins = _rows(spark, d, "login_log", ["event_id", "user_id", "result", "ts"])
+    got = events.state_machine(spark, d, chunk_ms=chunk_ms).select("user_id", "event_id", F.unix_millis("ts"))
+    assert Counter(map(tuple, got.collect())) == Counter(machine_by_hand(logins, events.LOGIN_MACHINE))
