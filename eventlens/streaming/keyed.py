@@ -3,7 +3,9 @@
 Each micro-batch appends its changed rows (``update`` output mode) under its
 batch id; the current table is the row of the highest batch id per key.  Writes
 stay proportional to the batch, a retried batch rewrites its own folder, and
-readers always see the latest committed value of every key.
+readers always see the latest committed value of every key.  Every
+``compact_every`` batches the current table is written as a base, so readers
+combine one base with the updates after it instead of every update ever made.
 """
 
 from __future__ import annotations
@@ -17,18 +19,32 @@ from eventlens.streaming.state import BatchStore
 
 
 class KeyedResult:
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], name: str = "updates"):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], name: str = "updates", compact_every: int = 100
+    ):
         self.store = BatchStore(spark, root)
         self.keys = list(keys)
         self.name = name
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.store.put(self.name, batch_id, batch)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.store.put("base", batch_id, self.current(upto=batch_id).drop("batch_id"))
 
-    def current(self) -> DataFrame | None:
+    def current(self, upto: int | None = None) -> DataFrame | None:
         rows = self.store.all(self.name)
         if rows is None:
             return None
+        if upto is not None:
+            rows = rows.where(F.col("batch_id") <= upto)
+        base = self.store.all("base")
+        if base is not None:
+            if upto is not None:
+                base = base.where(F.col("batch_id") <= upto)
+            b = base.agg(F.max("batch_id")).first()[0]
+            if b is not None:
+                rows = base.where(F.col("batch_id") == b).unionByName(rows.where(F.col("batch_id") > b))
         values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_v")

@@ -9,8 +9,9 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    ckpt = tmp_path_factory.mktemp("checkpoints")
+def spark():
+    # The checkpoint folder comes from the session's own settings; the library
+    # registers a temporary one only where none is set.
     session = (
         SparkSession.builder.master("local[*]")
         .appName("eventlens-tests")
@@ -18,7 +19,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", str(ckpt))
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()

@@ -135,3 +135,15 @@ def test_reconcile_and_rising_streams_equal_batch(spark, sf001, tmp_path):
     assert Counter(map(tuple, rec.collect())) == Counter(map(tuple, ledgers.reconcile(spark, sf001).collect()))
     alerts = sequential.rising_alert_stream(spark, str(data), out=str(tmp_path / "a"), max_files=1)
     assert Counter(map(tuple, alerts.collect())) == Counter(map(tuple, events.rising_alert(spark, sf001).collect()))
+
+
+def test_keyed_result_keeps_latest_value_across_compactions(spark, tmp_path):
+    from eventlens.streaming.keyed import KeyedResult
+
+    result = KeyedResult(spark, str(tmp_path), ["k"], compact_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 5)], [("a", 9)]]
+    for batch_id, rows in enumerate(batches):
+        result.write_batch(spark.createDataFrame(rows, "k string, v long"), batch_id)
+    # A retried batch rewrites its own folder and changes nothing more.
+    result.write_batch(spark.createDataFrame([("a", 9)], "k string, v long"), 4)
+    assert sorted(map(tuple, result.current().collect())) == [("a", 9), ("b", 5), ("c", 1)]
