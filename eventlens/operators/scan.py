@@ -133,20 +133,30 @@ def order_bounds(df: DataFrame, order_col: str) -> tuple[int | None, int | None]
     return (row["lo"], row["hi"]) if row is not None else (None, None)
 
 
+ROWS_PER_CHUNK = 1_000_000
+MIN_CHUNKS = 64
+
+
 def order_chunks(
-    df: DataFrame, order_col: str, n_chunks: int, bounds: tuple[int | None, int | None] | None = None
+    df: DataFrame, order_col: str, n_chunks: int | None = None, bounds: tuple[int | None, int | None] | None = None
 ) -> Column:
     """Equal-width chunks of an integral arrival-order column.
 
     Arrival positions are dense, so equal width gives chunks of about equal
-    row count.  ``bounds`` may be any range covering the column (for example
-    that of the raw table, cheaper to read than a parsed one); otherwise the
-    column's minimum and maximum are read once.
+    row count.  By default a chunk spans about ``ROWS_PER_CHUNK`` positions
+    (at least ``MIN_CHUNKS`` chunks), so the work per task stays flat as the
+    input grows while the chunk summary table stays small enough to scan in
+    one task (a million rows at 10^12 input rows).  ``bounds`` may be any range
+    covering the column (for example that of the raw table, cheaper to read
+    than a parsed one); otherwise the column's minimum and maximum are read once.
     """
     lo, hi = bounds if bounds is not None else order_bounds(df, order_col)
     if lo is None:
         return F.lit(0).cast("bigint")
-    width = max(1, -(-(hi - lo + 1) // max(1, n_chunks)))
+    span = hi - lo + 1
+    if n_chunks is None:
+        n_chunks = max(MIN_CHUNKS, -(-span // ROWS_PER_CHUNK))
+    width = max(1, -(-span // max(1, n_chunks)))
     return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
 
 
@@ -155,7 +165,7 @@ def arrival_high_water(
     ts_col: str,
     order_col: str,
     out_col: str = "prev_max_ts",
-    n_chunks: int = 4096,
+    n_chunks: int | None = None,
     bounds: tuple[int | None, int | None] | None = None,
 ) -> DataFrame:
     """For each row, the largest ``ts_col`` among rows with a smaller ``order_col``.
@@ -163,8 +173,8 @@ def arrival_high_water(
     This is the event-time high-water mark a row meets when rows arrive in
     ``order_col`` order: rows sharing an order value (redelivered copies)
     arrive together and do not see each other.  Null times raise nothing.
-    The global order is split into ``n_chunks`` ranges so no task holds more
-    than its share of rows.
+    The global order is split into ranges of about a million positions (or
+    ``n_chunks`` ranges) so no task holds more than its share of rows.
     """
     chunk = order_chunks(df, order_col, n_chunks, bounds)
     return prefix_fold(
