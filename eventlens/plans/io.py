@@ -107,8 +107,10 @@ def ingest_stream(
     return spark.read.parquet(f"{out}/valid"), spark.read.parquet(f"{out}/quarantine")
 
 
-def resume_ingest(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def resume_ingest(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Ingest the behaviour file as a restartable stream; the typed table once all files are read."""
     out = out or scratch_dir(spark, "behavior_ingest")
-    valid, _ = ingest_stream(spark, data_dir, out, file_glob="behavior_log*.parquet")
+    valid, _ = ingest_stream(spark, data_dir, out, file_glob="behavior_log*.parquet", max_files=max_files)
     return valid

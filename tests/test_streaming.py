@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from eventlens.plans import reference_sql
+from eventlens.plans import io, reference_sql
 from eventlens.streaming import jobs
 from tests.compare import assert_same, duck_rows
 
@@ -31,6 +31,8 @@ CASES = {
     "session_count_stream": (["click_log"], "session_count"),
     "window_revisions_stream": (["click_log"], "window_revisions"),
     "control_filter_stream": (["click_log", "control_feed"], "control_filter"),
+    "export_exactly_once": (["click_log"], "export_exactly_once"),
+    "resume_ingest": (["behavior_log"], "resume_ingest"),
 }
 
 PARTS = 4
@@ -57,7 +59,7 @@ def test_stream_with_restart_equals_batch(spark, sf001, tmp_path, name):
     if name == "upsert_latest_stream":
         pq.write_table(pq.read_table(f"{sf001}/url_snapshot.parquet"), f"{data}/url_snapshot.parquet")
     out = str(tmp_path / "job")
-    fn = getattr(jobs, name)
+    fn = getattr(jobs, name) if hasattr(jobs, name) else getattr(io, name)
     for table in tables:
         add_parts(sf001, str(data), table, range(0, 2))
     fn(spark, str(data), out=out, max_files=1)
