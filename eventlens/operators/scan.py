@@ -160,6 +160,18 @@ def order_chunks(
     return F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
 
 
+def time_chunk_width(df: DataFrame, ts_col: str, rows_per_chunk: int = ROWS_PER_CHUNK) -> int:
+    """A chunk width (in ``ts_col`` units) giving about ``rows_per_chunk`` rows per chunk on average.
+
+    Reads the column's minimum, maximum and count once (three scalars).
+    """
+    row = df.agg(F.min(ts_col).alias("lo"), F.max(ts_col).alias("hi"), F.count(ts_col).alias("n")).first()
+    if row is None or row["lo"] is None or not row["n"]:
+        return 1
+    span = row["hi"] - row["lo"] + 1
+    return max(1, int(span * rows_per_chunk // row["n"]))
+
+
 def arrival_high_water(
     df: DataFrame,
     ts_col: str,
