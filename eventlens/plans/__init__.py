@@ -11,6 +11,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The SQL statement of the result of job ``name``, from ``plans/<name>.sql``."""
     return resources.files("eventlens.plans").joinpath(f"{name}.sql").read_text()

@@ -17,9 +17,24 @@ def _quote(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def _location(spark: SparkSession, name: str) -> tuple[str | None, str | None]:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    info = {r["col_name"]: r["data_type"] for r in rows}
+    return info.get("Type"), info.get("Location")
+
+
 def create_table(spark: SparkSession, name: str, ddl_columns: str, location: str) -> None:
-    """Declare ``name`` (dropping an earlier declaration) as a parquet table at ``location``."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Declare ``name`` as a parquet table at ``location``.
+
+    An earlier declaration is replaced only if it is an external table:
+    dropping one removes the declaration, never files.  A managed table of
+    that name (whose drop would delete data) is left alone and the call fails.
+    """
+    if spark.catalog.tableExists(name):
+        kind, _ = _location(spark, name)
+        if kind != "EXTERNAL":
+            raise ValueError(f"table {name} exists and is not an external table; choose another name")
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} ({ddl_columns}) USING parquet LOCATION '{_quote(location)}'")
 
 

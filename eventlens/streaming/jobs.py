@@ -244,7 +244,7 @@ def _windowed_stream(
     closes_at: Callable[[DataFrame], F.Column],
     emit: Callable[[DataFrame], DataFrame],
 ) -> BatchStore:
-    """Shared driver of the windowed jobs that judge lateness in arrival order.
+    """Shared loop of the windowed jobs that judge lateness in arrival order.
 
     Per batch: mark each row with the high-water mark it met, fold its
     contribution into the open windows (``count_open`` on the batch, then

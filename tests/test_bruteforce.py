@@ -162,12 +162,12 @@ def test_state_machine_across_chunks(spark, data_root, chunk_ms):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_approx_visitors_within_three_percent(spark, data_root, scale):
-    from eventlens.plans import behavior, reference_sql
+    from eventlens.plans import behavior, result_sql
     from tests.compare import duck_rows
 
     d = f"{data_root}/{scale}"
     est = {r["window_start"]: r["uv_estimate"] for r in behavior.approx_unique_visitors(spark, d).collect()}
-    _, exact = duck_rows(reference_sql("unique_visitors"), d)
+    _, exact = duck_rows(result_sql("unique_visitors"), d)
     exact = {r[0]: r[2] for r in exact}
     assert set(est) == set(exact)
     assert all(abs(est[k] - uv) <= 0.03 * uv for k, uv in exact.items())

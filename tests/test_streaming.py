@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from eventlens.plans import io, reference_sql
+from eventlens.plans import io, result_sql
 from eventlens.streaming import jobs
 from tests.compare import assert_same, duck_rows
 
@@ -66,13 +66,13 @@ def test_stream_with_restart_equals_batch(spark, sf001, tmp_path, name):
     for table in tables:
         add_parts(sf001, str(data), table, range(2, PARTS))
     result = fn(spark, str(data), out=out, max_files=1)
-    assert_same(result, reference_sql(sql), sf001)
+    assert_same(result, result_sql(sql), sf001)
 
 
 def test_approx_visitors_stream_within_tolerance(spark, sf001, tmp_path):
     out = str(tmp_path / "job")
     est = {r["window_start"]: r["uv_estimate"] for r in jobs.approx_unique_visitors_stream(spark, sf001, out=out).collect()}
-    _, exact = duck_rows(reference_sql("unique_visitors_stream"), sf001)
+    _, exact = duck_rows(result_sql("unique_visitors_stream"), sf001)
     exact = {r[0]: r[2] for r in exact}
     assert set(est) == set(exact)
     for k, uv in exact.items():
@@ -95,7 +95,7 @@ def test_changelog_stream_records_each_batch(spark, sf001, tmp_path):
             final[r["username"]] = r["url"]
         elif r["op"] == "-D":
             final.pop(r["username"], None)
-    _, want = duck_rows(reference_sql("upsert_latest"), sf001)
+    _, want = duck_rows(result_sql("upsert_latest"), sf001)
     assert final == dict(want)
 
 
@@ -121,7 +121,7 @@ def test_sequential_stream_with_restart_equals_batch(spark, sf001, tmp_path, nam
     fn(spark, str(data), out=out, max_files=1, finish=False)
     for table in tables:
         add_parts(sf001, str(data), table, range(2, PARTS))
-    assert_same(fn(spark, str(data), out=out, max_files=1, finish=True), reference_sql(sql), sf001)
+    assert_same(fn(spark, str(data), out=out, max_files=1, finish=True), result_sql(sql), sf001)
 
 
 def test_reconcile_and_rising_streams_equal_batch(spark, sf001, tmp_path):
