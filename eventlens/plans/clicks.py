@@ -10,6 +10,7 @@ from eventlens.operators import lateness
 from eventlens.operators.joins import as_of_value
 from eventlens.operators.transforms import filter_contains as _filter_contains
 from eventlens.operators.transforms import replicate_rows as _replicate_rows
+from eventlens.operators.transforms import route_rows
 from eventlens.operators.windows import session_counts, tumbling_counts
 from eventlens.sources.tables import read_table
 
@@ -97,8 +98,8 @@ def late_rows(spark: SparkSession, data_dir: str, *, delay_ms: int = 0) -> DataF
     """Every click with a time, routed to 'main' or, if at or behind its watermark, to 'late'."""
     clicks = _clicks(spark, data_dir).where(F.col("ts").isNotNull())
     marked = lateness.with_watermark(clicks, "ts", "offset", delay_ms)
-    route = F.when(F.col("wm").isNotNull() & (F.col("ts") <= F.col("wm")), F.lit("late")).otherwise(F.lit("main"))
-    return marked.select(*CLICK_COLUMNS, route.alias("route"))
+    is_late = F.col("wm").isNotNull() & (F.col("ts") <= F.col("wm"))
+    return route_rows(marked, is_late, "late").select(*CLICK_COLUMNS, "route")
 
 
 def _classified(spark: SparkSession, data_dir: str, delay_ms: int, lateness_ms: int, size_ms: int) -> DataFrame:

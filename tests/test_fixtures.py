@@ -255,3 +255,15 @@ def test_queue_records_keep_lines_byte_for_byte(spark):
     assert [f.dataType.simpleString() for f in recs.schema.fields] == ["binary", "string"]
     assert sorted(r["value"] for r in recs.collect()) == sorted(lines)
     assert all(r["key"] is None for r in recs.collect())
+
+
+def test_row_transforms(spark):
+    from eventlens.operators.transforms import filter_equals, rebalance, route_rows
+
+    df = spark.createDataFrame([(i, "Mary" if i % 3 else "mary ") for i in range(30)], "id long, user string")
+    assert filter_equals(df, "user", "Mary").count() == 20
+    spread = rebalance(df.coalesce(1), 4)
+    assert spread.rdd.getNumPartitions() == 4
+    assert sorted(spread.collect()) == sorted(df.collect())
+    routed = route_rows(df, F.col("id") < 5, "side")
+    assert routed.where("route = 'side'").count() == 5 and routed.where("route = 'main'").count() == 25
