@@ -9,18 +9,18 @@ from eventlens.operators.scan import arrival_high_water
 from eventlens.session import scratch_dir
 from eventlens.sources.behavior import parse_behavior
 from eventlens.sources.tables import read_table, table_path
-from eventlens.sources.tablestore import _quote, create_table
+from eventlens.sources.tablestore import create_table, declare_source
 from eventlens.sources.upsert import changes, init_target, merge_latest
 from eventlens.streaming.runner import file_stream, run_available, table_stream
 
 CLICK_DDL = "offset BIGINT, user STRING, url STRING, ts BIGINT, received BIGINT"
 
 
-def declare_clicks(spark: SparkSession, data_dir: str, view: str = "click_table", ddl: str = "user STRING, url STRING, ts BIGINT") -> str:
+def declare_clicks(
+    spark: SparkSession, data_dir: str, view: str = "click_table", ddl: str = "user STRING, url STRING, ts BIGINT"
+) -> str:
     """Declare the click data as a SQL table with a fixed schema (nothing inferred)."""
-    path = _quote(table_path(data_dir, "click_log"))
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} ({ddl}) USING parquet OPTIONS (path '{path}')")
-    return view
+    return declare_source(spark, view, ddl, table_path(data_dir, "click_log"), fmt="parquet")
 
 
 GROUP_COUNT_SQL = "INSERT INTO {result} SELECT user, count(user) AS cnt FROM {source} GROUP BY user"

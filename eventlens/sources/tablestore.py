@@ -38,6 +38,16 @@ def create_table(spark: SparkSession, name: str, ddl_columns: str, location: str
     spark.sql(f"CREATE TABLE {name} ({ddl_columns}) USING parquet LOCATION '{_quote(location)}'")
 
 
+def declare_source(
+    spark: SparkSession, name: str, ddl_columns: str, path: str, fmt: str = "csv", options: dict | None = None
+) -> str:
+    """Declare a named, typed SQL view over files (CSV by default) with a fixed schema; nothing is inferred."""
+    opts = {"path": path, **(options or {})}
+    rendered = ", ".join(f"{k} '{_quote(str(v))}'" for k, v in opts.items())
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} ({ddl_columns}) USING {fmt} OPTIONS ({rendered})")
+    return name
+
+
 def replace_contents(spark: SparkSession, name: str, contents: DataFrame, root: str) -> str:
     """Write ``contents`` to a new folder under ``root`` and switch table ``name`` to it."""
     location = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"

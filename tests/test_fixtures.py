@@ -267,3 +267,30 @@ def test_row_transforms(spark):
     assert sorted(spread.collect()) == sorted(df.collect())
     routed = route_rows(df, F.col("id") < 5, "side")
     assert routed.where("route = 'side'").count() == 5 and routed.where("route = 'main'").count() == 25
+
+
+def test_declared_csv_table_round_trip(spark, sf0001, tmp_path):
+    from eventlens.sources.tablestore import declare_source
+
+    clicks_df = spark.read.parquet(f"{sf0001}/click_log.parquet")
+    clicks_df.write.options(header=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(
+        str(tmp_path / "clicks_csv"))
+    view = declare_source(spark, "click_csv", "offset BIGINT, user STRING, url STRING, ts BIGINT, received BIGINT",
+                          str(tmp_path / "clicks_csv"), options={"header": "false"})
+    counts = spark.sql(f"SELECT user, count(user) AS cnt FROM {view} GROUP BY user")
+    want = clicks_df.groupBy("user").agg(F.count("user").alias("cnt"))
+    # CSV writes a null user as an empty field, read back as null: the counts agree.
+    assert sorted(map(tuple, counts.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_text_lines_give_the_same_words_as_the_table(spark, sf0001, tmp_path):
+    from eventlens.operators.aggregates import word_count as count_words
+    from eventlens.sources.text import read_lines
+
+    lines = spark.read.parquet(f"{sf0001}/word_lines.parquet")
+    # Lines holding a carriage return cannot round-trip through a text file; keep the others.
+    kept = lines.where(~F.col("line").contains("\\r") & ~F.col("line").contains("\\n"))
+    kept.select("line").write.text(str(tmp_path / "lines"))
+    from_files = count_words(read_lines(spark, str(tmp_path / "lines")).withColumnRenamed("value", "line"))
+    from_table = count_words(kept)
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
