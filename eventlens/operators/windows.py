@@ -81,6 +81,11 @@ def hop_counts_ms(
         .groupBy(*keys, "_s", "_f")
         .agg(F.sum("_w").alias("_n"))
     )
+    if keys:
+        # Move the (already combined) slide counts by key, so the expansion to
+        # windows and the final sum run where they are, without shuffling
+        # the expanded rows.  A hot key has at most one row per slide here.
+        pre = pre.repartition(*keys)
     expanded = pre.select(
         *keys, "_s", "_n", F.explode(F.sequence(F.col("_f"), F.lit(per_row).cast("bigint"))).alias("_j")
     ).withColumn("_we", (F.col("_s") + F.col("_j")) * slide_ms)
