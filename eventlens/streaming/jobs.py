@@ -277,11 +277,8 @@ def _windowed_stream(
 
 def _emitted(store: BatchStore, out: str) -> DataFrame:
     emitted = store.all("emitted").drop("batch_id")
-    try:
-        at_end = store.spark.read.parquet(f"{out}/state/at_end")
-        return emitted.unionByName(at_end)
-    except Exception:
-        return emitted
+    at_end = store.read_path("at_end")
+    return emitted if at_end is None else emitted.unionByName(at_end)
 
 
 def hot_items_stream(
@@ -576,10 +573,8 @@ def window_revisions_stream(
             "user", "_ws", F.lit(0).alias("revision"), F.col("on_time").alias("cnt"))
         revision_rows(pending).write.mode("overwrite").parquet(f"{out}/state/at_end")
     revisions = store.all("revisions").drop("batch_id")
-    try:
-        return revisions.unionByName(spark.read.parquet(f"{out}/state/at_end"))
-    except Exception:
-        return revisions
+    at_end = store.read_path("at_end")
+    return revisions if at_end is None else revisions.unionByName(at_end)
 
 
 def ingest_time_count_stream(

@@ -51,6 +51,13 @@ class BatchStore:
         b = max(r["batch_id"] for r in ids)
         return b, self.get(name, b)
 
+    def read_path(self, relative: str) -> DataFrame | None:
+        """Rows of a folder under the root that a job wrote directly, or None if absent."""
+        try:
+            return self.spark.read.parquet(f"{self.root}/{relative}")
+        except AnalysisException:
+            return None
+
     def all(self, name: str) -> DataFrame | None:
         """Rows of ``name`` over all batches, with their ``batch_id``."""
         try:
