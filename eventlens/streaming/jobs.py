@@ -178,27 +178,38 @@ def upsert_latest_stream(
 ) -> DataFrame:
     """Merge each batch's latest URL per user into the target; also record each batch's row changes.
 
-    The target after batch ``b`` is derived only from the target after the
-    batch before it, and stored under ``b``: a retried batch recomputes the
-    same state and the same change records.
+    The target is kept as a keyed result: the stored snapshot as its base and
+    one folder of changed rows per batch, compacted now and then.  A batch
+    reads the current rows of its own users only, so its cost follows the
+    batch, not the table.  The state after batch ``b`` depends only on the
+    state before it, so a retried batch rewrites the same rows and the same
+    change records.  When the run ends the catalog table ``target`` is
+    switched to the merged state.
     """
     out = _out(spark, out, "upsert_latest_stream")
-    store = BatchStore(spark, f"{out}/state")
-    snapshot = read_table(spark, data_dir, "url_snapshot")
-    init_target(spark, target, snapshot, f"{out}/table")
+    state = KeyedResult(spark, f"{out}/target", ["username"])
+    changes_store = BatchStore(spark, f"{out}/state")
+    snapshot = read_table(spark, data_dir, "url_snapshot").select(
+        "username", "url", F.lit(None).cast("bigint").alias("last_offset"))
+    state.set_base(snapshot)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        before = store.previous("target", batch_id)
-        if before is None:
-            before = snapshot.select("username", "url", F.lit(None).cast("bigint").alias("last_offset"))
-        after = merged_state(before, latest_per_key(batch, "user", "url", "offset"))
-        store.put("target", batch_id, after)
-        after = store.get("target", batch_id)
-        store.put("changes", batch_id, changes(before, after, "username", "url"))
-        replace_contents(spark, target, after, f"{out}/table")
+        latest = latest_per_key(batch, "user", "url", "offset").persist()
+        mine = latest.select(F.col("k").alias("username"))
+        before = state.current(upto=batch_id - 1).join(mine, "username", "left_semi").persist()
+        after = merged_state(before, latest)
+        changed = after.join(before, ["username", "url", "last_offset"], "left_anti")
+        state.write_batch(changed, batch_id)
+        new_rows = state.store.get(state.name, batch_id).drop("batch_id")
+        kept = before.join(new_rows.select("username"), "username", "left_anti")
+        changes_store.put("changes", batch_id, changes(before, kept.unionByName(new_rows), "username", "url"))
+        before.unpersist()
+        latest.unpersist()
 
     clicks = table_stream(spark, data_dir, "click_log", max_files=max_files)
     run_available(clicks.writeStream.foreachBatch(step), f"{out}/checkpoint")
+    init_target(spark, target, snapshot.select("username", "url"), f"{out}/table")
+    replace_contents(spark, target, state.current(), f"{out}/table")
     return spark.table(target).select("username", "url")
 
 

@@ -32,13 +32,20 @@ class KeyedResult:
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.store.put("base", batch_id, self.current(upto=batch_id).drop("batch_id"))
 
+    def set_base(self, rows: DataFrame, batch_id: int = -1) -> None:
+        """Start from ``rows`` (as if written before batch 0) unless a base already exists."""
+        if self.store.all("base") is None:
+            self.store.put("base", batch_id, rows)
+
     def current(self, upto: int | None = None) -> DataFrame | None:
         rows = self.store.all(self.name)
+        base = self.store.all("base")
         if rows is None:
-            return None
+            if base is None:
+                return None
+            rows = base.where(F.lit(False))
         if upto is not None:
             rows = rows.where(F.col("batch_id") <= upto)
-        base = self.store.all("base")
         if base is not None:
             if upto is not None:
                 base = base.where(F.col("batch_id") <= upto)
