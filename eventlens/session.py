@@ -49,3 +49,11 @@ def materialize(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
+
+
+def ship_code() -> None:
+    """Send this package's code with pickled task functions, so executors need not have it installed."""
+    import eventlens
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(eventlens)
