@@ -1,37 +1,66 @@
 """Timer-driven reports computed from the rows themselves.
 
 A keyed timer service is a sequential device; these functions compute the
-times it would fire as plain DataFrame operations, so batch results need no
-per-row state.
+times it would fire from the rows: gaps and falls cut each key's timeline into
+independent pieces (found with chunked prefix scans), and each piece's chain
+of armings is one linear pass over its sorted rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.scan import prefix_fold
-from eventlens.session import materialize
-
-
-def greedy_chain(times: str, period_ms: int) -> F.Column:
-    """From a sorted array of times, the times that arm a timer of ``period_ms``.
-
-    A time arms when no timer is pending: the first time does, then the first
-    time after each arming + ``period_ms``.  Runs JVM-side as an ``aggregate``
-    over the array.
+from eventlens.session import materialize, ship_code
+
+
+def _chain_pass(group_cols: list[str], ts_col: str, period_ms: int):
+    """Per sorted partition: the times that arm a timer, and whether each is its group's last."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        prev, due, pending, out = None, None, None, []
+        for pdf in batches:
+            keys = pdf[group_cols].itertuples(index=False, name=None)
+            for key, t in zip(keys, pdf[ts_col].to_numpy()):
+                t = int(t)
+                if key != prev:
+                    if pending is not None:
+                        out.append((*pending, True))
+                    prev, due, pending = key, None, None
+                if due is None or t > due:
+                    if pending is not None:
+                        out.append((*pending, False))
+                    pending, due = (*key, t), t + period_ms
+            if len(out) >= 65536:
+                yield pd.DataFrame(out, columns=[*group_cols, "_arm", "_last"])
+                out = []
+        if pending is not None:
+            out.append((*pending, True))
+        if out:
+            yield pd.DataFrame(out, columns=[*group_cols, "_arm", "_last"])
+
+    return run
+
+
+def timer_arms(df: DataFrame, group_cols: Sequence[str], ts_col: str, period_ms: int) -> DataFrame:
+    """The times that arm a single pending timer of ``period_ms`` in each group, in time order.
+
+    A time arms when no timer is pending: the group's first time does, then
+    the first time after each arming + ``period_ms``.  Groups are sorted
+    within their partitions and walked batch by batch, so a group of any size
+    is processed in one linear pass without being collected.  Adds ``_last``:
+    whether the arming is its group's last.
     """
-    start = F.struct(F.lit(None).cast("bigint").alias("due"), F.array().cast("array<bigint>").alias("arms"))
-
-    def step(acc, t):
-        arm = acc["due"].isNull() | (t > acc["due"])
-        return F.when(
-            arm, F.struct((t + F.lit(period_ms)).alias("due"), F.concat(acc["arms"], F.array(t)).alias("arms"))
-        ).otherwise(acc)
-
-    return F.aggregate(F.col(times), start, step)["arms"]
+    ship_code()
+    group_cols = list(group_cols)
+    rows = df.select(*group_cols, F.col(ts_col).cast("bigint").alias(ts_col))
+    ordered = rows.repartition(*group_cols).sortWithinPartitions(*group_cols, ts_col)
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields if f.name in group_cols)
+    return ordered.mapInPandas(_chain_pass(group_cols, ts_col, period_ms), f"{fields}, _arm bigint, _last boolean")
 
 
 def runs_by_gap(
@@ -58,8 +87,7 @@ def throttled_fire_times(df: DataFrame, keys: Sequence[str], ts: str, tiebreak:
     pending, so the chain restarts there and each run is chained separately.
     """
     runs = runs_by_gap(df.select(*keys, ts, tiebreak), keys, ts, tiebreak, period_ms)
-    per_run = runs.groupBy(*keys, "_run").agg(F.sort_array(F.collect_list(ts)).alias("_times"))
-    arms = per_run.select(*keys, F.explode(greedy_chain("_times", period_ms)).alias("_arm"))
+    arms = timer_arms(runs, [*keys, "_run"], ts, period_ms)
     return arms.select(*keys, (F.col("_arm") + F.lit(period_ms)).alias("fire_ms"))
 
 
@@ -72,9 +100,9 @@ def rising_alerts(
     strict fall cancels it; an equal value does nothing; a reading at the due
     time is handled before the timer; end of input fires armed timers.
     Since a fall always leaves no timer armed, the readings between two falls
-    form independent segments: in each, the arming rises are a greedy chain,
-    every arming but the last fires, and the last fires only if the segment's
-    closing fall comes after its due time.
+    form independent segments, processed in parallel: in each, the arming
+    rises are a greedy chain, every arming but the last fires, and the last
+    fires only if the segment's closing fall comes after its due time.
     """
     r = readings.where(F.col(value).isNotNull()).select(key, ts_ms, seq, value)
     chunk = F.col(ts_ms) - F.pmod(F.col(ts_ms), F.lit(chunk_ms))
@@ -84,18 +112,13 @@ def rising_alerts(
         r, [key], [ts_ms, seq], chunk, {"_seg": ("count", F.when(F.col("_dir") < 0, F.lit(1)))}, inclusive=True
     )
     r = materialize(r.select(key, ts_ms, "_dir", "_seg"))
-    segs = (
-        r.where(F.col("_dir") > 0)
-        .groupBy(key, "_seg")
-        .agg(F.sort_array(F.collect_list(ts_ms)).alias("_rises"))
-        .withColumn("_arms", greedy_chain("_rises", hold_ms))
-    )
+    arms = timer_arms(r.where(F.col("_dir") > 0), [key, "_seg"], ts_ms, hold_ms)
     falls = r.where(F.col("_dir") < 0).select(
         F.col(key).alias("_fk"), (F.col("_seg") - 1).alias("_fseg"), F.col(ts_ms).alias("_fall_ts")
     )
-    segs = segs.join(falls, (F.col(key) == F.col("_fk")) & (F.col("_seg") == F.col("_fseg")), "left")
-    arms = segs.select(key, "_fall_ts", F.size("_arms").alias("_m"), F.posexplode("_arms").alias("_p", "_arm"))
+    arms = arms.join(falls, (F.col(key) == F.col("_fk")) & (F.col("_seg") == F.col("_fseg")), "left")
+    # Every arming but a segment's last fires; the last fires unless the closing fall comes by its due time.
     fires = arms.where(
-        (F.col("_p") < F.col("_m") - 1) | F.col("_fall_ts").isNull() | (F.col("_arm") + hold_ms < F.col("_fall_ts"))
+        ~F.col("_last") | F.col("_fall_ts").isNull() | (F.col("_arm") + hold_ms < F.col("_fall_ts"))
     )
     return fires.select(key, (F.col("_arm") + F.lit(hold_ms)).alias("alert_ms"))
