@@ -34,24 +34,22 @@ class KeyedResult:
 
     def set_base(self, rows: DataFrame, batch_id: int = -1) -> None:
         """Start from ``rows`` (as if written before batch 0) unless a base already exists."""
-        if self.store.all("base") is None:
+        if not self.store.batch_ids("base"):
             self.store.put("base", batch_id, rows)
 
     def current(self, upto: int | None = None) -> DataFrame | None:
         rows = self.store.all(self.name)
-        base = self.store.all("base")
+        base_ids = [b for b in self.store.batch_ids("base") if upto is None or b <= upto]
         if rows is None:
-            if base is None:
+            if not base_ids:
                 return None
-            rows = base.where(F.lit(False))
+            rows = self.store.get("base", base_ids[-1]).withColumn("batch_id", F.lit(0)).where(F.lit(False))
         if upto is not None:
             rows = rows.where(F.col("batch_id") <= upto)
-        if base is not None:
-            if upto is not None:
-                base = base.where(F.col("batch_id") <= upto)
-            b = base.agg(F.max("batch_id")).first()[0]
-            if b is not None:
-                rows = base.where(F.col("batch_id") == b).unionByName(rows.where(F.col("batch_id") > b))
+        if base_ids:
+            b = base_ids[-1]
+            base = self.store.get("base", b).withColumn("batch_id", F.lit(b))
+            rows = base.unionByName(rows.where(F.col("batch_id") > b))
         values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_v")

@@ -10,6 +10,8 @@ lost or counted twice.  All folders live under one root on shared storage.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,16 +42,18 @@ class BatchStore:
                 return df
         return None
 
-    def latest(self, name: str) -> tuple[int, DataFrame] | None:
-        """The highest batch id with ``name`` written, and its rows."""
+    def batch_ids(self, name: str) -> list[int]:
+        """Batch ids with ``name`` written, from the folder listing alone (no rows are read)."""
         try:
-            ids = self.spark.read.parquet(f"{self.root}/{name}").select("batch_id").distinct().collect()
+            files = self.spark.read.parquet(f"{self.root}/{name}").inputFiles()
         except AnalysisException:
-            return None
-        if not ids:
-            return None
-        b = max(r["batch_id"] for r in ids)
-        return b, self.get(name, b)
+            return []
+        return sorted({int(m.group(1)) for f in files if (m := re.search(r"/batch_id=(-?[0-9]+)/", f))})
+
+    def latest(self, name: str) -> tuple[int, DataFrame] | None:
+        """The highest batch id with ``name`` written, and its rows."""
+        ids = self.batch_ids(name)
+        return (ids[-1], self.get(name, ids[-1])) if ids else None
 
     def read_path(self, relative: str) -> DataFrame | None:
         """Rows of a folder under the root that a job wrote directly, or None if absent."""
