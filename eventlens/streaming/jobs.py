@@ -31,7 +31,7 @@ from eventlens.operators.ranking import top_n
 from eventlens.operators.scan import arrival_high_water
 from eventlens.operators.windows import hop_counts_ms
 from eventlens.session import scratch_dir
-from eventlens.sources.behavior import behavior_views
+from eventlens.sources.behavior import behavior_views, parse_behavior
 from eventlens.sources.upsert import changes, init_target, latest_per_key, merged_state
 from eventlens.sources.tables import read_table
 from eventlens.sources.tablestore import replace_contents
@@ -66,10 +66,13 @@ def sliding_count_stream(
 
     The streaming state holds one count per (product, 5-minute slide), a
     twelfth of the per-window state; windows are summed from slides when the
-    result is read.
+    result is read.  Lines that do not parse go to ``<out>/quarantine``.
     """
     out = _out(spark, out, "sliding_count_stream")
-    views = behavior_views(table_stream(spark, data_dir, "behavior_log", max_files=max_files))
+    lines = table_stream(spark, data_dir, "behavior_log", max_files=max_files)
+    run_available(_rejected_lines(lines).writeStream.format("parquet").option("path", f"{out}/quarantine"),
+                  f"{out}/checkpoint-quarantine")
+    views = behavior_views(lines)
     per_slide = views.groupBy("product_id", F.floor(F.col("ts_ms") / FIVE_MIN_MS).cast("bigint").alias("_slide")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -254,6 +257,7 @@ def _windowed_stream(
     merge_open: Callable[[DataFrame], DataFrame],
     closes_at: Callable[[DataFrame], F.Column],
     emit: Callable[[DataFrame], DataFrame],
+    quarantine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> BatchStore:
     """Shared loop of the windowed jobs that judge lateness in arrival order.
 
@@ -261,11 +265,14 @@ def _windowed_stream(
     contribution into the open windows (``count_open`` on the batch, then
     ``merge_open`` over old and new open rows), emit the windows whose close
     time the new high-water mark has reached, and keep the rest open.  At the
-    end of the input every open window is emitted.
+    end of the input every open window is emitted.  ``quarantine``, if given,
+    picks the batch's rejected input rows for a side table.
     """
     store = BatchStore(spark, f"{out}/state")
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        if quarantine is not None:
+            store.put("quarantine", batch_id, quarantine(batch))
         rows = prepare(batch).persist()
         carried = _high_water(store, batch_id)
         contrib = count_open(_marked(rows, ts, order, carried))
@@ -313,11 +320,16 @@ def hot_items_stream(
 
     stream = table_stream(spark, data_dir, "behavior_log", max_files=max_files)
     store = _windowed_stream(
-        spark, stream, out, behavior_views, "ts_ms", "pos", count_open, merge_open, lambda w: F.col("_we"), emit
+        spark, stream, out, behavior_views, "ts_ms", "pos", count_open, merge_open, lambda w: F.col("_we"), emit,
+        quarantine=_rejected_lines,
     )
     return _emitted(store, out)
 
 
+def _rejected_lines(lines: DataFrame) -> DataFrame:
+    return parse_behavior(lines).where(~F.col("valid")).select("pos", "raw")
+
+
 def _hourly_visitors(spark: SparkSession, data_dir: str, out: str, max_files: int | None, exact: bool) -> DataFrame:
     def count_open(marked: DataFrame) -> DataFrame:
         ws = F.col("ts_ms") - F.pmod("ts_ms", F.lit(HOUR_MS))

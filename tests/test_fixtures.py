@@ -294,3 +294,28 @@ def test_text_lines_give_the_same_words_as_the_table(spark, sf0001, tmp_path):
     from_files = count_words(read_lines(spark, str(tmp_path / "lines")).withColumnRenamed("value", "line"))
     from_table = count_words(kept)
     assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
+
+
+def test_ingest_writes_typed_and_quarantine_tables(spark, sf0001, tmp_path):
+    out = str(tmp_path / "ingest")
+    rows = behavior.ingest_behavior(spark, sf0001, out=out)
+    valid = spark.read.parquet(f"{out}/valid")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert valid.count() == rows.where("valid").count()
+    assert quarantine.count() == rows.where("not valid").count() > 0
+    assert quarantine.columns == ["pos", "raw"]
+    assert valid.count() + quarantine.count() == spark.read.parquet(f"{sf0001}/behavior_log.parquet").count()
+    kt = str(tmp_path / "key_time")
+    parsed = events.ingest_key_time(spark, sf0001, out=kt)
+    assert spark.read.parquet(f"{kt}/quarantine").count() == parsed.where("not valid").count()
+
+
+def test_stream_quarantines_rejected_lines(spark, sf0001, tmp_path):
+    from eventlens.streaming import jobs
+    from eventlens.streaming.state import BatchStore
+
+    out = str(tmp_path / "hot")
+    jobs.hot_items_stream(spark, sf0001, out=out)
+    rejected = BatchStore(spark, f"{out}/state").all("quarantine")
+    expected = behavior.ingest_behavior(spark, sf0001, out=str(tmp_path / "ingest")).where("not valid").count()
+    assert rejected.count() == expected
