@@ -99,6 +99,11 @@ def prefix_fold(
         local = local.withColumn(f"_l_{name}", lc)
 
     carry = carry.withColumnsRenamed({k: f"_k_{k}" for k in keys}).withColumnRenamed("_chunk", "_k_chunk")
+    if not keys:
+        # A global scan has one carry row per chunk, and callers size chunks
+        # to about a million rows each: the table stays small (a million rows
+        # at 10^12 input rows), so every task receives it whole.
+        carry = F.broadcast(carry)
     joined = local.join(carry, on=_key_cond_renamed(keys), how="left")
     out = joined
     for name, (kind, _) in aggs.items():

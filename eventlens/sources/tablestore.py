@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,7 +24,16 @@ def _location(spark: SparkSession, name: str) -> tuple[str | None, str | None]:
     return info.get("Type"), info.get("Location")
 
 
-def create_table(spark: SparkSession, name: str, ddl_columns: str, location: str) -> None:
+def _has_files(spark: SparkSession, path: str) -> bool:
+    try:
+        return bool(spark.read.parquet(path).inputFiles())
+    except AnalysisException:
+        return False
+
+
+def create_table(
+    spark: SparkSession, name: str, ddl_columns: str, location: str, partitioned_by: str | None = None
+) -> None:
     """Declare ``name`` as a parquet table at ``location``.
 
     An earlier declaration is replaced only if it is an external table:
@@ -35,7 +45,11 @@ def create_table(spark: SparkSession, name: str, ddl_columns: str, location: str
         if kind != "EXTERNAL":
             raise ValueError(f"table {name} exists and is not an external table; choose another name")
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} ({ddl_columns}) USING parquet LOCATION '{_quote(location)}'")
+    parts = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
+    spark.sql(f"CREATE TABLE {name} ({ddl_columns}) USING parquet{parts} LOCATION '{_quote(location)}'")
+    if partitioned_by and _has_files(spark, location):
+        # Partitions written by an earlier run at the same location.
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def declare_source(

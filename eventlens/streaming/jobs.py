@@ -34,7 +34,7 @@ from eventlens.session import scratch_dir
 from eventlens.sources.behavior import behavior_views, parse_behavior
 from eventlens.sources.upsert import changes, init_target, latest_per_key, merged_state
 from eventlens.sources.tables import read_table
-from eventlens.sources.tablestore import replace_contents
+from eventlens.sources.tablestore import create_table, replace_contents
 from eventlens.streaming.keyed import KeyedResult
 from eventlens.streaming.runner import run_available, table_stream
 from eventlens.streaming.state import BatchStore
@@ -128,12 +128,23 @@ def _join_to_files(joined: DataFrame, out: str) -> DataFrame:
 
 
 def history_join_stream(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, max_files: int | None = None
+    spark: SparkSession, data_dir: str, *, out: str | None = None, max_files: int | None = None,
+    retention_s: int | None = None,
 ) -> DataFrame:
-    """Every app/bank pair of one transaction, emitted when its second row arrives; state never expires."""
+    """Every app/bank pair of one transaction, emitted when its second row arrives.
+
+    State never expires unless ``retention_s`` is given; then rows further
+    apart than that no longer pair and each side's state is dropped once the
+    other side's watermark has passed it by the retention.
+    """
     out = _out(spark, out, "history_join_stream")
-    app, bank = _ledger_streams(spark, data_dir, max_files, None)
-    return _join_to_files(app.join(bank, F.col("app_txn") == F.col("bank_txn"), "inner"), out)
+    delay = f"{int(retention_s)} seconds" if retention_s else None
+    app, bank = _ledger_streams(spark, data_dir, max_files, delay)
+    cond = F.col("app_txn") == F.col("bank_txn")
+    if retention_s:
+        span = F.expr(f"INTERVAL {int(retention_s)} SECONDS")
+        cond = cond & (F.col("bank_ts") >= F.col("app_ts") - span) & (F.col("bank_ts") <= F.col("app_ts") + span)
+    return _join_to_files(app.join(bank, cond, "inner"), out)
 
 
 def interval_join_stream(
@@ -258,6 +269,7 @@ def _windowed_stream(
     closes_at: Callable[[DataFrame], F.Column],
     emit: Callable[[DataFrame], DataFrame],
     quarantine: Callable[[DataFrame], DataFrame] | None = None,
+    emit_to: Callable[[DataFrame, int], None] | None = None,
 ) -> BatchStore:
     """Shared loop of the windowed jobs that judge lateness in arrival order.
 
@@ -266,7 +278,9 @@ def _windowed_stream(
     ``merge_open`` over old and new open rows), emit the windows whose close
     time the new high-water mark has reached, and keep the rest open.  At the
     end of the input every open window is emitted.  ``quarantine``, if given,
-    picks the batch's rejected input rows for a side table.
+    picks the batch's rejected input rows for a side table.  ``emit_to``, if
+    given, receives each batch's emitted rows (and, with batch id -1, those
+    emitted at the end of the input) instead of the batch store.
     """
     store = BatchStore(spark, f"{out}/state")
 
@@ -281,7 +295,11 @@ def _windowed_stream(
         new_hw = _save_high_water(store, batch_id, rows, ts, carried)
         hw = F.lit(new_hw).cast("bigint")
         store.put("open", batch_id, merged.where(~(closes_at(merged) <= hw) | hw.isNull()))
-        store.put("emitted", batch_id, emit(merged.where(closes_at(merged) <= hw)))
+        closed = emit(merged.where(closes_at(merged) <= hw))
+        if emit_to is None:
+            store.put("emitted", batch_id, closed)
+        else:
+            emit_to(closed, batch_id)
         rows.unpersist()
 
     run_available(stream.writeStream.foreachBatch(step), f"{out}/checkpoint")
@@ -289,7 +307,10 @@ def _windowed_stream(
     if last is not None:
         # End of input closes every window still open.
         final = emit(last[1].drop("batch_id"))
-        final.write.mode("overwrite").parquet(f"{out}/state/at_end")
+        if emit_to is None:
+            final.write.mode("overwrite").parquet(f"{out}/state/at_end")
+        else:
+            emit_to(final, -1)
     return store
 
 
@@ -409,7 +430,8 @@ def tumbling_count_stream(
 
 
 def sql_tumble_count_stream(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, max_files: int | None = None, delay_ms: int = 3_000
+    spark: SparkSession, data_dir: str, *, out: str | None = None, max_files: int | None = None,
+    delay_ms: int = 3_000, result: str = "hourly_user_clicks_stream",
 ) -> DataFrame:
     """Hourly clicks per user as a continuous SQL insert, 3 s watermark judged in arrival order.
 
@@ -437,12 +459,26 @@ def sql_tumble_count_stream(
     def emit(windows: DataFrame) -> DataFrame:
         return windows.select("user", ms_to_ts("_we").alias("window_end"), F.col("cnt").cast("bigint").alias("cnt"))
 
+    # The declared result table: one partition per micro-batch (and -1 for the
+    # end of the input), each written with INSERT OVERWRITE, so a retried
+    # batch replaces its own rows instead of adding them again.
+    create_table(spark, result, "user STRING, window_end TIMESTAMP, cnt BIGINT, batch_id BIGINT", f"{out}/result",
+                 partitioned_by="batch_id")
+
+    def insert(closed: DataFrame, batch_id: int) -> None:
+        closed.createOrReplaceTempView("closed_hours")
+        closed.sparkSession.sql(
+            f"INSERT OVERWRITE TABLE {result} PARTITION (batch_id = {int(batch_id)}) "
+            "SELECT user, window_end, cnt FROM closed_hours"
+        )
+
     stream = table_stream(spark, data_dir, "click_log", max_files=max_files)
-    store = _windowed_stream(
+    _windowed_stream(
         spark, stream, out, prepare, "ts", "offset", count_open, merge_open,
-        lambda w: F.col("_we") + delay_ms, emit,
+        lambda w: F.col("_we") + delay_ms, emit, emit_to=insert,
     )
-    return _emitted(store, out)
+    spark.catalog.refreshTable(result)
+    return spark.table(result).select("user", "window_end", "cnt")
 
 
 def late_rows_stream(
