@@ -149,3 +149,12 @@ def test_keyed_result_keeps_latest_value_across_compactions(spark, tmp_path):
     # A retried batch rewrites its own folder and changes nothing more.
     result.write_batch(spark.createDataFrame([("a", 9)], "k string, v long"), 4)
     assert sorted(map(tuple, result.current().collect())) == [("a", 9), ("b", 5), ("c", 1)]
+
+
+def test_history_join_with_retention_equals_interval_join(spark, sf001, tmp_path):
+    data = tmp_path / "data"
+    data.mkdir()
+    for table in ["app_ledger", "bank_ledger"]:
+        add_parts(sf001, str(data), table, range(0, PARTS))
+    pairs = jobs.history_join_stream(spark, str(data), out=str(tmp_path / "job"), max_files=1, retention_s=5)
+    assert_same(pairs, result_sql("interval_join"), sf001)
