@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.scan import prefix_fold
+from eventlens.session import materialize
+
 
 def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """Rows numbered 1.. within each group by ``order``, keeping numbers 1 to ``n``.
@@ -33,3 +36,22 @@ def running_leader(
         F.col("_best.id").alias(leader_col),
         (-F.col("_best.neg")).alias(leader_score_col),
     )
+
+
+def running_leader_ranged(
+    df: DataFrame, group: Sequence[str], arrival: str, score: str, leader_col: str, leader_score_col: str
+) -> DataFrame:
+    """``running_leader`` without putting a whole group in one task.
+
+    Rows are range-partitioned on (group, arrival), so a large group spans
+    several partitions in order; the partition id (pinned by a checkpoint)
+    is then a chunk that never decreases along the order, and the chunked
+    prefix scan carries the best row so far across partitions.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n, *group, arrival).withColumn("_part", F.spark_partition_id()))
+    best = F.struct((-F.col(score)).alias("neg"), F.col(arrival).alias("id"))
+    led = prefix_fold(ranged, group, [arrival], F.col("_part"), {"_best": ("min", best)})
+    return led.select(
+        *df.columns, F.col("_best.id").alias(leader_col), (-F.col("_best.neg")).alias(leader_score_col)
+    )
