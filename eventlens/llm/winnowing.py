@@ -74,7 +74,8 @@ def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
                 words = words_of(text)
                 size = min(window, len(words))
                 runs = sorted({b" ".join(words[i:i + size]) for i in range(len(words) - size + 1)}) if size else []
-                yield pd.DataFrame({"item_id": [item_id] * len(runs), "size": size, "words": [r.decode() for r in runs]})
+                if runs:
+                    yield pd.DataFrame({"item_id": [item_id] * len(runs), "size": size, "words": [r.decode() for r in runs]})
 
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     return items.mapInPandas(cut, "item_id string, size int, words string")
