@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+import re
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 
 def load_tokenizer(path: str) -> str:
@@ -19,45 +19,53 @@ def default_tokenizer_path(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: Letters whose lower case, composition and byte spelling depend on nothing around them, and plain punctuation.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PLAIN_WORD = re.compile(rf"([{LETTERS}]*)([!-&(-/:-@\[-`{{-~]*)")
+
+
 class WordEncoder:
     """Encode texts with a tokenizer that drops white space and never joins across it.
 
     Such a tokenizer gives a text the ids of its space-separated words, one
     after the other, so a bounded memory of words already encoded saves most of
-    the work.  Ids are returned as little-endian unsigned 32-bit integers.
+    the work.  A new word of plain letters, perhaps with punctuation behind it,
+    is one or two entries for the tokenizer's model, which gets them without
+    the steps for general text; any other word takes all steps.  Ids are
+    returned as little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 300_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 700_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.remembered = remembered
+        self.raw = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.words: dict[bytes, bytes] = {}
-        mark, self.mark_id = next(
-            ((token.content, i) for i, token in self.tokenizer.get_added_tokens_decoder().items() if token.special), ("", -1)
-        )
-        self.mark = mark
-
-    def _learn(self, new: Iterable[bytes]) -> None:
-        """Encode unknown words in one call, kept apart by a special token."""
-        plain, marked = [], []
-        for word in new:
-            (marked if not self.mark or b"<" in word else plain).append(word)
+        self.pieces: dict[str, bytes] = {"": b""}
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {c: spell.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
+
+    def _piece(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            tokens = self.model.tokenize(piece if piece.isascii() else piece.translate(self.spelling))
+            ids = self.pieces[piece] = b"".join([self.raw[t.id] for t in tokens])
+        return ids
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode()
+        plain = PLAIN_WORD.fullmatch(text)
         if plain:
-            ids = np.array(self.tokenizer.encode(self.mark.join(w.decode() for w in plain), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(ids == self.mark_id).tolist() + [len(ids)]
-            begin, raw = 0, ids.tobytes()
-            for word, end in zip(plain, ends, strict=True):
-                self.words[word] = raw[4 * begin:4 * end]
-                begin = end + 1
-        for word in marked:  # may hold a special token's text
-            self.words[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self._piece(plain[1].lower()) + self._piece(plain[2])
+        else:
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self.words[word] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
-        words = (text or "").encode("utf-8", "replace").split()
         if len(self.words) > self.remembered:
             self.words.clear()
-        known = self.words
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            self._learn({w for w in words if w not in known})
-            return b"".join([known[w] for w in words])
+        if len(self.pieces) > self.remembered:
+            self.pieces = {"": b""}
+        known = self.words.get
+        return b"".join([known(w) or self._learn(w) for w in (text or "").encode("utf-8", "replace").split()])
