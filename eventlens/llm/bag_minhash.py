@@ -18,6 +18,8 @@ from eventlens.session import ship_code
 BANDS, ROWS = 26, 5
 SIZE = BANDS * ROWS
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+#: Offsets that give each draw of a process its own random value.
+STEPS = np.arange(1 << 16, dtype=np.uint64) * GOLDEN
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -73,11 +75,11 @@ def signatures(documents: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         time, step = np.zeros(len(live)), 0
         while len(live):
             step += 1
-            random = mix(seed[live] + GOLDEN * np.uint64(2 * step))
-            time = time - np.log1p(-(random >> np.uint64(11)) * 2.0**-53) / (SIZE * levels[live])
+            random = mix(seed[live] + STEPS[2 * step % len(STEPS)])
+            time = time - np.log(1 - (random >> np.uint64(11)) * 2.0**-53) / (SIZE * levels[live])
             soon = time < horizon[owner[live]]
             live, time = live[soon], time[soon]
-            random = mix(seed[live] + GOLDEN * np.uint64(2 * step + 1))
+            random = mix(seed[live] + STEPS[(2 * step + 1) % len(STEPS)])
             component = (random % np.uint64(SIZE)).astype(np.int64)
             level = first[live] + ((random >> np.uint64(20)) % levels[live].astype(np.uint64)).astype(np.int64)
             counts = level < weight[live]

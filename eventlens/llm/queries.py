@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import harmonic_packing, host_rules, sequence_files, url_filter, winnowing
+from eventlens.llm import (
+    bag_minhash, bwt_merge, harmonic_packing, host_consensus, host_rules, line_crf, sequence_files, toxicity_gru, url_filter, winnowing,
+)
 from eventlens.llm.common import read_table
 from eventlens.llm.tokens import default_tokenizer_path, load_tokenizer
 
@@ -47,3 +49,34 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    return bag_minhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that start earlier."""
+    found = bwt_merge.remove_repeats(read_table(spark, data_dir, "documents"), columns=["doc_id"])
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = toxicity_gru.score_toxicity(docs, labels, columns=["doc_id"])
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = line_crf.score_quality(docs, labels, columns=["doc_id"])
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = host_consensus.extract_main_text(read_table(spark, data_dir, "pages"), columns=["page_id", "url"])
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "container")
