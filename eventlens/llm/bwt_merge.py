@@ -19,12 +19,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.common import text_or_empty, written
+from eventlens.llm.common import in_blocks, text_or_empty, written
 from eventlens.session import ship_code
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-#: Bytes per hash that decides where pieces are cut; bytes of pieces merged at once.
-GRAM, BLOCK = 32, 2_000_000
+#: Bytes per hash that decides where pieces are cut; bytes that one round of merging sorts by; bytes of pieces
+#: merged at once (so few that a 16-bit number names each symbol, unless one key has more).
+GRAM, STEP, BLOCK = 32, 10, 60_000
 
 
 def cut_pieces(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,35 +51,47 @@ def cut_pieces(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, n
     return least[first].view(np.int64), first, np.diff(np.append(first, count))
 
 
-def transform(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix order of a shard by ``length`` bytes, and the two bytes before each suffix (the text is a ring)."""
-    ring = np.concatenate([text, np.resize(text, length)])
-    strings = np.ndarray(len(text), f"S{length}", ring, strides=(1,))
-    order = np.argsort(strings, kind="stable")
-    pairs = np.roll(text, 2).astype(np.uint16) << np.uint16(8) | np.roll(text, 1)
-    return order, pairs[order]
+def suffix_order(shard: np.ndarray, length: int) -> np.ndarray:
+    """Starts of a shard's suffixes in order of their first ``length`` bytes; the text is a ring."""
+    ring = np.concatenate([shard, np.resize(shard, length)])
+    return np.argsort(np.ndarray(len(shard), f"S{length}", ring, strides=(1,)), kind="stable")
+
+
+def symbols(shards: list[np.ndarray]) -> list[np.ndarray]:
+    """For each start the rank of the STEP bytes before it, among those of all shards."""
+    half = STEP // 2
+    codes = np.zeros(sum(map(len, shards)), np.uint64)
+    for i in range(half):
+        codes = codes << np.uint64(8) | np.concatenate([np.roll(s, -i) for s in shards])
+    cuts = np.cumsum([len(s) for s in shards])[:-1]
+    ranks = np.split(np.unique(codes, return_inverse=True)[1].astype(np.uint64), cuts)
+    codes = np.concatenate([np.roll(r, STEP) << np.uint64(32) | np.roll(r, half) for r in ranks])
+    distinct, ranks = np.unique(codes, return_inverse=True)
+    return np.split(ranks.astype(np.uint16 if len(distinct) <= 1 << 16 else np.uint32), cuts)
 
 
 def merge(one: np.ndarray, two: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge two transforms by refining their interleave, two bytes a round.
+    """Merge two transforms by refining their interleave, STEP bytes a round.
 
+    A transform holds, in order of the suffixes, the symbol before each.
     Returns for each place of the merged order its row (rows of ``two`` follow
     those of ``one``) and the number of its interval: suffixes in one interval
     have a common prefix of ``length`` bytes.  No suffix is compared: a round
-    deals the places out by the bytes before them, which puts the suffixes two
-    bytes longer in order.
+    deals the places out by the symbols before them, which puts the suffixes
+    that are one symbol longer in order.
     """
     before = np.concatenate([one, two])
-    rows, interval = np.arange(len(before)), np.zeros(len(before), np.int32)
-    for _ in range(-(-length // 2)):
+    count = np.arange(len(before), dtype=np.int32)
+    rows, interval = count, np.zeros(len(before), np.int32)
+    for _ in range(length // STEP):
         symbol = before[rows]
         order = np.argsort(symbol, kind="stable")
         symbol, interval = symbol[order], interval[order]
         second = rows[order] >= len(one)
-        passed = np.cumsum(second)
-        rows = np.where(second, len(one) - 1 + passed, np.arange(len(before)) - passed)
+        passed = np.cumsum(second, dtype=np.int32)
+        rows = np.where(second, len(one) - 1 + passed, count - passed)
         new = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.concatenate([[0], np.cumsum(new, dtype=np.int32)])
+        interval = np.concatenate([count[:1], np.cumsum(new, dtype=np.int32)])
     return rows, interval
 
 
@@ -90,9 +103,9 @@ def repeated_starts(pieces: list[bytes], doc_ids: np.ndarray, firsts: np.ndarray
         shards.append(np.frombuffer(b"".join(pieces[i] + b"\0" for i in half), np.uint8))
         owners.append(np.repeat(np.array(half, np.int64), sizes))
         offsets.append(np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes))
-    (order_one, one), (order_two, two) = (transform(s, length) for s in shards)
-    rows, interval = merge(one, two, length)
-    place = np.concatenate([order_one, order_two + len(one)])[rows]
+    orders = [suffix_order(s, length) for s in shards]
+    rows, interval = merge(*(symbol[order] for symbol, order in zip(symbols(shards), orders)), length)
+    place = np.concatenate([orders[0], orders[1] + len(shards[0])])[rows]
     owner, offset = np.concatenate(owners)[place], np.concatenate(offsets)[place]
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
     whole = (offset + length <= sizes[owner]) & (np.bincount(interval)[interval] > 1)
@@ -106,9 +119,11 @@ def repeated_starts(pieces: list[bytes], doc_ids: np.ndarray, firsts: np.ndarray
 
 def runs(doc_id: np.ndarray, start: np.ndarray) -> pd.DataFrame:
     """Neighbouring starts of a document as one row: id, first, count."""
+    if not len(start):
+        return pd.DataFrame({"id": doc_id, "first": start, "count": start})
     order = np.lexsort((start, doc_id))
     doc_id, start = doc_id[order], start[order]
-    new = np.flatnonzero(np.concatenate([[True], (doc_id[1:] != doc_id[:-1]) | (start[1:] > start[:-1] + 1)])) if len(start) else np.zeros(0, int)
+    new = np.flatnonzero(np.concatenate([[True], (doc_id[1:] != doc_id[:-1]) | (start[1:] > start[:-1] + 1)]))
     last = np.append(new[1:], len(start)) - 1
     return pd.DataFrame({"id": doc_id[new], "first": start[new], "count": start[last] - start[new] + 1})
 
@@ -154,8 +169,8 @@ def order_id(text: Column) -> Column:
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """``id`` and ``spans`` (first and end byte, in order, apart) of documents with repeated strings."""
     ship_code()
-    if length % 2 or length <= GRAM:
-        raise ValueError(f"length must be even and over {GRAM}")
+    if length % STEP or length <= GRAM:
+        raise ValueError(f"length must be a multiple of {STEP} over {GRAM}")
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -174,29 +189,36 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 
     def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for doc, text, own in zip(batch["id"], batch["text"], batch["own"]):
                 raw = text.encode("utf-8", "replace")
-                yield pd.DataFrame([(p["key"], doc, p["first"], raw[p["first"]:p["first"] + p["count"] + length - 1]) for p in own],
-                                   columns=["key", "id", "first", "piece"])
+                rows += [(p["key"], doc, p["first"], raw[p["first"]:p["first"] + p["count"] + length - 1]) for p in own]
+                if len(rows) > 10_000:
+                    yield pd.DataFrame(rows, columns=["key", "id", "first", "piece"])
+                    rows = []
+            yield pd.DataFrame(rows, columns=["key", "id", "first", "piece"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting: list[pd.DataFrame] = []
-        size = 0
+        waiting = None
         for batch in batches:
-            waiting.append(batch)
-            size += int(batch["piece"].str.len().sum())
-            if size > BLOCK:
-                together = pd.concat(waiting, ignore_index=True)
-                last = together["key"] == together["key"].iloc[-1]  # may go on in the next batch
-                if not last.all():
-                    yield found(together[~last])
-                waiting = [together[last]]
-                size = int(waiting[0]["piece"].str.len().sum())
-        if waiting:
-            yield found(pd.concat(waiting, ignore_index=True))
+            waiting = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
+            last = waiting["key"] == waiting["key"].iloc[-1]  # may go on in the next batch
+            yield found(waiting[~last])
+            waiting = waiting[last]
+        if waiting is not None:
+            yield found(waiting)
 
     def found(rows: pd.DataFrame) -> pd.DataFrame:
-        return runs(*repeated_starts(rows["piece"].tolist(), rows["id"].to_numpy(), rows["first"].to_numpy(), length))
+        """Compare blocks of whole keys."""
+        sizes = rows["piece"].str.len().groupby(rows["key"], sort=False).agg(["sum", "size"])
+        ends = np.cumsum(sizes["size"].to_numpy())
+        results, begin = [runs(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+        for block in in_blocks(sizes["sum"], BLOCK):
+            if len(ends[block]):
+                own = rows.iloc[begin:ends[block][-1]]
+                begin = ends[block][-1]
+                results.append(runs(*repeated_starts(own["piece"].tolist(), own["id"].to_numpy(), own["first"].to_numpy(), length)))
+        return pd.concat(results, ignore_index=True)
 
     texts = docs.select(order_id(text_or_empty()).alias("id"), text_or_empty().alias("text"))
     cut = texts.mapInPandas(pieces, "id long, key long, content long, first int, count int")

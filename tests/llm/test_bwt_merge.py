@@ -19,8 +19,8 @@ def brute(rows, length):
 
 def test_merged_transforms_find_repeated_strings():
     rng = random.Random(3)
-    for length in (4, 8, 10):
-        pieces = ["".join(rng.choice("ab") for _ in range(rng.randint(length, 40))).encode() for _ in range(40)]
+    for length in (10, 20):
+        pieces = ["".join(rng.choice("ab") for _ in range(rng.randint(length, 90))).encode() for _ in range(40)]
         ids = np.array([rng.randint(0, 9) for _ in pieces])
         firsts = np.arange(len(pieces)) * 1000
         seen, expected = {}, []
