@@ -127,7 +127,7 @@ def band_table(docs: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Those pairs (a, b) of digests whose texts are at least ``threshold`` similar."""
+    """Of pairs (a, b) of digests whose texts are at least ``threshold`` similar, the classes that these link."""
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, last, right = WordHashes(), None, None
@@ -137,11 +137,11 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
                 if b != last:
                     last, right = b, shingles(other, hashes)
                 keep.append(similarity(shingles(text, hashes), right) >= threshold)
-            yield batch.loc[keep, ["a", "b"]]
+            yield batch.loc[keep, ["a_root", "b_root"]]
 
     left = texts.select(F.col("digest").alias("a"), F.col("text").alias("a_text"))
     right = texts.select(F.col("digest").alias("b"), F.col("text").alias("b_text"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "a_text", "b_text").mapInPandas(check, "a binary, b binary")
+    return pairs.join(left, "a").join(right, "b").select("a_root", "b", "b_root", "a_text", "b_text").mapInPandas(check, "a_root binary, b_root binary").distinct()
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -151,8 +151,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     weighted Jaccard similarity of at least ``threshold``; classes are the
     connected components.  Equal texts are one node from the start.  In every
     bucket of texts that share a band, all are compared with one leader, and
-    again with other leaders while texts of different classes share buckets and
-    new links turn up.  Then the pairs of different classes that remain are
+    again with other leaders while that links many texts of different classes.
+    Then the pairs of different classes that remain are
     compared directly.  So a large group of copies takes a few comparisons per
     text, and no link is lost for want of the right leader.
 
@@ -171,34 +171,36 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), text_or_empty().alias("text")).withColumn("digest", digest(F.col("text")))
     texts = written(keyed.join(wanted, ["digest", "id"]).dropDuplicates(["digest"]).select("digest", "text"), "texts")
 
-    links, roots, turn = None, None, 0
-    placed = members.withColumn("root", F.col("digest"))
+    def joined(found: DataFrame) -> DataFrame:
+        """The members with the classes that ``found`` links made one."""
+        moved = components(found.select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))).toDF("root", "new_root")
+        return written(placed.join(moved, "root", "left").select("bucket", "digest", F.coalesce("new_root", "root").alias("root")), "placed")
+
+    placed, turn = written(members.withColumn("root", F.col("digest")), "placed"), 0
     while True:
         order = F.struct(F.xxhash64("digest", F.lit(turn)), "digest", "root")
         leaders = placed.groupBy("bucket").agg(F.min(order).alias("leader"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        pairs = placed.join(leaders, "bucket").where(F.col("root") != F.col("leader.root")).select(F.col("digest").alias("a"), F.col("leader.digest").alias("b")).distinct()
-        found = written(verified(pairs, texts, threshold), "near-links")
-        if found.isEmpty():
+        pairs = placed.join(leaders, "bucket").where(F.col("root") != F.col("leader.root")).select(
+            F.col("digest").alias("a"), F.col("root").alias("a_root"), F.col("leader.digest").alias("b"), F.col("leader.root").alias("b_root"))
+        found = written(verified(pairs.distinct(), texts, threshold), "near-links")
+        links = found.count()
+        if links:
+            placed, turn = joined(found), turn + 1
+        if links * 50 <= placed.select("digest").distinct().count():  # leaders have little left to find
             break
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
-        placed = written(members.join(roots.withColumnRenamed("node", "digest"), "digest", "left").withColumn("root", F.coalesce("root", "digest")), "placed")
-        turn += 1
 
     # What still shares buckets across classes: pairs that agree in two bands or more.
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
     rest = written(placed.join(mixed, "bucket").join(nodes.select("digest", "bands"), "digest"), "mixed-buckets")
     a, b = (rest.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in ("digest", "root", "bands"))) for side in "ab")
     near = (F.col("a_root") < F.col("b_root")) & (F.size(F.array_intersect("a_bands", "b_bands")) >= 2)
-    pairs = a.join(b, "bucket").where(near).select(F.col("a_digest").alias("a"), F.col("b_digest").alias("b")).distinct()
+    pairs = a.join(b, "bucket").where(near).select(F.col("a_digest").alias("a"), "a_root", F.col("b_digest").alias("b"), "b_root").distinct()
     found = written(verified(pairs, texts, threshold), "near-links")
     if not found.isEmpty():
-        roots = components(found if links is None else links.unionByName(found))
+        placed = joined(found)
 
-    if roots is None:
-        classes = nodes.withColumn("root", F.col("digest"))
-    else:
-        classes = nodes.join(roots.withColumnRenamed("node", "digest"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    roots = placed.select("digest", "root").distinct()
+    classes = nodes.join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
     sizes = classes.groupBy("root").agg(F.min(F.when(F.col("id") > -(1 << 63), F.col("id"))).alias("class_id"), F.sum("copies").alias("class_size"))
     named = classes.select("digest", "root").join(sizes, "root").select("digest", "class_id", "class_size")
     own = F.when(F.col("id") > -(1 << 63), F.col("id")).alias("doc_id")
