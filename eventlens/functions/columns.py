@@ -48,7 +48,7 @@ def java_split(line: Column | str, sep: str = " ") -> Column:
     """
     c = col_of(line)
     pattern = "\\" + sep if sep in ".$|()[]{}^?*+\\" else sep
-    trimmed = F.regexp_replace(c, f"(?:{pattern})+$", "")
+    trimmed = F.regexp_replace(c, rf"(?:{pattern})+\z", "")
     return F.when((F.length(c) > 0) & (F.length(trimmed) == 0), F.array().cast("array<string>")).otherwise(
         F.split(trimmed, pattern)
     )

@@ -9,6 +9,8 @@ from eventlens.functions.columns import ms_to_ts
 from eventlens.operators import lateness
 from eventlens.operators.joins import as_of_value
 from eventlens.operators.transforms import filter_contains as _filter_contains
+from eventlens.operators.transforms import filter_equals as _filter_equals
+from eventlens.operators.transforms import rebalance as _rebalance
 from eventlens.operators.transforms import replicate_rows as _replicate_rows
 from eventlens.operators.transforms import route_rows
 from eventlens.operators.windows import session_counts, tumbling_counts
@@ -27,6 +29,17 @@ def filter_contains(spark: SparkSession, data_dir: str, *, needle: str = "./prod
     return _filter_contains(_clicks(spark, data_dir), "url", needle).select(*CLICK_COLUMNS)
 
 
+def filter_equals(spark: SparkSession, data_dir: str, *, name: str = "quietlynx") -> DataFrame:
+    """Clicks of the user called exactly ``name``."""
+    return _filter_equals(_clicks(spark, data_dir), "user", name).select(*CLICK_COLUMNS)
+
+
+def rebalance(spark: SparkSession, data_dir: str, *, n: int = 4) -> DataFrame:
+    """All clicks, spread evenly over ``n`` partitions although busy users made some larger; ``part`` names each row's."""
+    by_user = _clicks(spark, data_dir).repartition("user")
+    return _rebalance(by_user.select(*CLICK_COLUMNS), n).withColumn("part", F.spark_partition_id())
+
+
 def replicate_rows(
     spark: SparkSession, data_dir: str, *, once_user: str = "quietlynx", twice_user: str = "tallheron"
 ) -> DataFrame:

@@ -112,5 +112,5 @@ def resume_ingest(
 ) -> DataFrame:
     """Ingest the behaviour file as a restartable stream; the typed table once all files are read."""
     out = out or scratch_dir(spark, "behavior_ingest")
-    valid, _ = ingest_stream(spark, data_dir, out, file_glob="behavior_log*.parquet", max_files=max_files)
+    valid, _ = ingest_stream(spark, f"{data_dir}/behavior_log*.parquet", out, max_files=max_files)
     return valid

@@ -15,11 +15,19 @@ from pyspark.sql import functions as F
 # The fifth field must be a base-10 integer, written exactly: optional sign,
 # digits, nothing else.  \A and \z anchor the whole field, so a trailing
 # carriage return or a leading space makes the line invalid.
-SECONDS_FIELD = r"\A[+-]?[0-9]{1,18}\z"
+# Numbers beyond what a timestamp can hold are invalid too.
+SECONDS_FIELD = r"\A[+-]?[0-9]+\z"
+LARGEST_SECONDS = (2**63 - 1) // 10**6
 
 BEHAVIOR_COLUMNS = ["pos", "user_id", "product_id", "category_id", "type", "ts", "valid", "raw"]
 
 
+def whole_seconds(field: Column) -> Column:
+    """Epoch seconds of a field that holds just an integer, of any written length; else null."""
+    seconds = F.when(field.rlike(SECONDS_FIELD), field.try_cast("bigint"))
+    return F.when(seconds.between(-LARGEST_SECONDS, LARGEST_SECONDS), seconds)
+
+
 def parse_behavior(lines: DataFrame, line_col: str = "line", pos_col: str = "pos") -> DataFrame:
     """Typed rows for every line: the five fields, ``ts`` as a timestamp, ``valid``, ``raw``.
 
@@ -30,12 +38,12 @@ def parse_behavior(lines: DataFrame, line_col: str = "line", pos_col: str = "pos
     """
     split = lines.select(F.col(pos_col).alias("pos"), F.col(line_col).alias("raw"), F.split(line_col, ",", 6).alias("_p"))
     parts = F.col("_p")
-    valid = (F.size(parts) >= 5) & F.get(parts, 4).rlike(SECONDS_FIELD)
+    seconds = whole_seconds(F.get(parts, 4))
+    valid = seconds.isNotNull()
 
     def field(i: int) -> Column:
         return F.when(valid, F.get(parts, i))
 
-    seconds = F.when(valid, F.get(parts, 4).cast("bigint"))
     return split.select(
         "pos",
         field(0).alias("user_id"),
@@ -52,7 +60,7 @@ def behavior_views(lines: DataFrame, view_type: str = "pv") -> DataFrame:
     """Valid lines whose type is exactly ``view_type``: pos, user_id, product_id, ts_ms."""
     split = lines.select("pos", F.split("line", ",", 6).alias("_p"))
     parts = F.col("_p")
-    keep = (F.size(parts) >= 5) & (F.get(parts, 3) == view_type) & F.get(parts, 4).rlike(SECONDS_FIELD)
+    keep = (F.get(parts, 3) == view_type) & whole_seconds(F.get(parts, 4)).isNotNull()
     return split.where(keep).select(
         "pos",
         F.get(parts, 0).alias("user_id"),

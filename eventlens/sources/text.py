@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# An integer written exactly: optional sign and digits, nothing else.
-INTEGER_FIELD = r"\A[+-]?[0-9]{1,18}\z"
+from eventlens.sources.behavior import whole_seconds
 
 
 def read_lines(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
@@ -25,8 +24,8 @@ def parse_key_time(lines: DataFrame, line_col: str = "line", id_col: str = "line
     """
     split = lines.select(F.col(id_col).alias("line_no"), F.split(F.col(line_col), " ", 3).alias("_p"))
     parts = F.col("_p")
-    valid = (F.size(parts) >= 2) & F.get(parts, 1).rlike(INTEGER_FIELD)
-    seconds = F.when(valid, F.get(parts, 1).cast("bigint"))
+    seconds = whole_seconds(F.get(parts, 1))
+    valid = seconds.isNotNull()
     return split.select(
         "line_no",
         F.when(valid, F.get(parts, 0)).alias("key"),

@@ -587,7 +587,8 @@ def window_revisions_stream(
             "_cls", F.when(wm.isNull() | (wm < last_of), 0).when(wm < last_of + lateness_ms, 1).otherwise(2)
         )
         prev = store.previous("windows", batch_id)
-        fresh = marked.where("_cls = 0").groupBy("user", "_ws").agg(F.count(F.lit(1)).alias("on_time"))
+        # A window may begin with a correction; it is then kept with no row on time.
+        fresh = marked.where("_cls < 2").groupBy("user", "_ws").agg(F.count_if(F.col("_cls") == 0).alias("on_time"))
         fresh = fresh.select("user", "_ws", "on_time", F.lit(0).cast("bigint").alias("n_corr"), F.lit(False).alias("fired"))
         if prev is not None:
             fresh = prev.drop("batch_id").unionByName(fresh)

@@ -37,8 +37,8 @@ def file_stream(
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, *, max_files: int | None = None) -> DataFrame:
-    """Stream the files of ``table`` (``<table>.parquet`` and any later ``<table>*.parquet``) in ``data_dir``."""
-    return file_stream(spark, data_dir, table, file_glob=f"{table}*.parquet", max_files=max_files)
+    """Stream ``table``: ``<table>.parquet`` and any later ``<table>*.parquet`` in ``data_dir``, each a file or a folder of files."""
+    return file_stream(spark, f"{data_dir}/{table}*.parquet", table, max_files=max_files)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
