@@ -126,7 +126,9 @@ def extract_main_text(pages: DataFrame, columns: list[str] | None = None) -> Dat
         F.struct(*carried).alias("row"), split_url(F.col("url").cast("string"))[0].alias("host"), parse(F.col("html").cast("string")).alias("page"),
     ), "page-blocks")
     votes = parsed.where("page.best is not null").groupBy("host", F.col("page.best").alias("path")).agg(F.count("*").alias("pages"), F.sum("page.score").alias("score"))
-    winners = votes.groupBy("host").agg(F.max(F.struct("pages", "score", "path")).alias("won")).select("host", F.col("won.path").alias("winner"))
+    # Written first, so that Spark knows its size and sends the pages' texts around only if there are very many hosts.
+    winners = votes.groupBy("host").agg(F.max(F.struct("pages", "score", "path")).alias("won"))
+    winners = written(winners.select("host", F.col("won.path").alias("winner")), "host-winners")
 
     def within(path):
         return F.filter("page.blocks", lambda b: (b["path"] == path) | b["path"].startswith(F.concat(path, F.lit("/"))))
