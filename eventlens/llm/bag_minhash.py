@@ -165,8 +165,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     distinct = table.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
     nodes = written(distinct, "distinct-texts")
     buckets = nodes.select("digest", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low != high").select("bucket")
+    shared = buckets.groupBy("bucket").agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.count("*").alias("size")).where("low != high").select("bucket", "size")
     members = written(buckets.join(shared, "bucket"), "buckets")
+    company = members.groupBy("digest").agg(F.sum("size").alias("company"))  # greatest for the text that the others come from
     wanted = members.select("digest").distinct().join(nodes.select("digest", "id"), "digest")
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), text_or_empty().alias("text")).withColumn("digest", digest(F.col("text")))
     texts = written(keyed.join(wanted, ["digest", "id"]).dropDuplicates(["digest"]).select("digest", "text"), "texts")
@@ -174,11 +175,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     def joined(found: DataFrame) -> DataFrame:
         """The members with the classes that ``found`` links made one."""
         moved = components(found.select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))).toDF("root", "new_root")
-        return written(placed.join(moved, "root", "left").select("bucket", "digest", F.coalesce("new_root", "root").alias("root")), "placed")
+        return written(placed.join(moved, "root", "left").select("bucket", "digest", F.coalesce("new_root", "root").alias("root"), "company"), "placed")
 
-    placed, turn = written(members.withColumn("root", F.col("digest")), "placed"), 0
+    placed, turn = written(members.join(company, "digest").select("bucket", "digest", F.col("digest").alias("root"), "company"), "placed"), 0
     while True:
-        order = F.struct(F.xxhash64("digest", F.lit(turn)), "digest", "root")
+        order = F.struct(F.xxhash64("digest", F.lit(turn)) if turn else -F.col("company"), "digest", "root")
         leaders = placed.groupBy("bucket").agg(F.min(order).alias("leader"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         pairs = placed.join(leaders, "bucket").where(F.col("root") != F.col("leader.root")).select(
             F.col("digest").alias("a"), F.col("root").alias("a_root"), F.col("leader.digest").alias("b"), F.col("leader.root").alias("b_root"))
