@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +62,13 @@ def sql_tumble_count(
     return spark.table(result)
 
 
-def upsert_latest(spark: SparkSession, data_dir: str, *, target: str = "url_latest") -> DataFrame:
-    """Each user's latest clicked URL merged into a keyed target that starts as the stored snapshot."""
+def upsert_latest(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+    """Each user's latest clicked URL merged into the keyed table ``target``.
+
+    A target that does not exist yet starts as the stored snapshot; one that
+    does is kept and merged into.  Without a name, a new table is made.
+    """
+    target = target or f"url_latest_{uuid.uuid4().hex[:12]}"
     root = scratch_dir(spark, target)
     init_target(spark, target, read_table(spark, data_dir, "url_snapshot"), root)
     merge_latest(spark, target, read_table(spark, data_dir, "click_log", ["offset", "user", "url"]), root)
@@ -71,7 +78,7 @@ def upsert_latest(spark: SparkSession, data_dir: str, *, target: str = "url_late
 def changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-level changes from the stored URL table to its upserted state."""
     old = read_table(spark, data_dir, "url_snapshot")
-    new = upsert_latest(spark, data_dir, target="url_latest_changes")
+    new = upsert_latest(spark, data_dir)
     return changes(old, new, "username", "url")
 
 

@@ -9,6 +9,8 @@ swapped in atomically (see ``tablestore``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,11 +45,12 @@ def merged_state(target: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def init_target(spark: SparkSession, name: str, snapshot: DataFrame, root: str) -> None:
-    """Declare the target table and fill it from a snapshot of (username, url)."""
-    create_table(spark, name, TARGET_COLUMNS, f"{root.rstrip('/')}/v-initial")
-    replace_contents(
-        spark, name, snapshot.select("username", "url", F.lit(None).cast("bigint").alias("last_offset")), root
-    )
+    """Declare the target table, filled from a snapshot of (username, url); a table that exists stays as it is."""
+    if spark.catalog.tableExists(name):
+        return
+    location = f"{root.rstrip('/')}/v-initial-{uuid.uuid4().hex}"
+    snapshot.select("username", "url", F.lit(None).cast("bigint").alias("last_offset")).write.parquet(location)
+    create_table(spark, name, TARGET_COLUMNS, location)
 
 
 def merge_latest(spark: SparkSession, name: str, clicks: DataFrame, root: str) -> None:

@@ -1,6 +1,7 @@
 """Small hand-built inputs with known results, one per rule and boundary of the jobs."""
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -237,6 +238,18 @@ def test_upsert_then_changelog(spark, tmp_path):
     assert rows(io.changelog(spark, d), "op", "username", "url") == [("+I", "Bob", "./cart"), ("+I", "Mary", "./buy")]
 
 
+def test_upsert_keeps_an_existing_target(spark, tmp_path):
+    first, second = (tmp_path / name for name in ("first", "second"))
+    first.mkdir(), second.mkdir()
+    snapshot, target = [("Alice", "./home")], f"kept_{uuid.uuid4().hex[:12]}"
+    d = write_tables(spark, first, {"url_snapshot": snapshot, "click_log": [click(0, 1, "Mary", "./home")]})
+    io.upsert_latest(spark, d, target=target)
+    d = write_tables(spark, second, {"url_snapshot": snapshot, "click_log": [click(1, 2, "Bob", "./cart")]})
+    assert rows(io.upsert_latest(spark, d, target=target), "username", "url") == [
+        ("Alice", "./home"), ("Bob", "./cart"), ("Mary", "./home")
+    ]
+
+
 def test_changes_between_snapshots(spark):
     old = spark.createDataFrame([("a", "1"), ("b", "1"), ("n", None)], "k string, v string")
     new = spark.createDataFrame([("a", "2"), ("c", "1"), ("n", None)], "k string, v string")
