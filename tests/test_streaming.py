@@ -118,10 +118,10 @@ def test_sequential_stream_with_restart_equals_batch(spark, sf001, tmp_path, nam
     fn = getattr(sequential, name)
     for table in tables:
         add_parts(sf001, str(data), table, range(0, 2))
-    fn(spark, str(data), out=out, max_files=1, finish=False)
+    fn(spark, str(data), out=out, max_files=1).collect()  # asking for the end so far must not end the input
     for table in tables:
         add_parts(sf001, str(data), table, range(2, PARTS))
-    assert_same(fn(spark, str(data), out=out, max_files=1, finish=True), result_sql(sql), sf001)
+    assert_same(fn(spark, str(data), out=out, max_files=1), result_sql(sql), sf001)
 
 
 def test_reconcile_and_rising_streams_equal_batch(spark, sf001, tmp_path):
