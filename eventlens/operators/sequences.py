@@ -17,11 +17,6 @@ from eventlens.operators.scan import prefix_fold
 from eventlens.session import materialize
 
 
-def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, out: str = "_pos") -> DataFrame:
-    """Add ``out``: the 1-based position of each row within its key in ``order``."""
-    return prefix_fold(df, keys, order, chunk, {out: ("count", F.lit(1))})
-
-
 def repeats(
     df: DataFrame,
     keys: Sequence[str],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.plans import behavior, clicks, events, io, ledgers
 from eventlens.sources.upsert import changes
+from eventlens.streaming import sequential
 from tests.tables import write_tables
 
 S = 1000  # one second in ms
@@ -250,6 +251,15 @@ def test_upsert_keeps_an_existing_target(spark, tmp_path):
     ]
 
 
+def test_caller_logic_reports_visits_after_a_pause(spark, tmp_path):
+    d = write_tables(spark, tmp_path, {"click_log": [
+        click(0, 6 * S, "Mary"), click(1, 5 * S, "Mary"), click(2, 15 * S, "Mary"), click(3, 26 * S, "Mary"), click(4, 3 * S, "Bob"),
+    ]})
+    assert rows(sequential.process_clicks_stream(spark, d), "user", "first_ts", "last_ts", "clicks") == [
+        ("Bob", 3 * S, 3 * S, 1), ("Mary", 5 * S, 15 * S, 3), ("Mary", 26 * S, 26 * S, 1)
+    ]
+
+
 def test_changes_between_snapshots(spark):
     old = spark.createDataFrame([("a", "1"), ("b", "1"), ("n", None)], "k string, v string")
     new = spark.createDataFrame([("a", "2"), ("c", "1"), ("n", None)], "k string, v string")
