@@ -6,7 +6,8 @@ places that depend on nearby bytes alone, so equal strings always fall into
 pieces with the same key.  Pieces that are equal throughout need no comparison;
 pieces with the same key but different bytes, such as the edges of a passage
 that many documents share, meet in one task, where the transforms of their
-shards are merged.
+shards are merged.  Where very many different pieces have one key, their strings
+are dealt out one by one by a second hash instead, so no task holds them all.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes per hash that decides where pieces are cut; bytes that one round of merging sorts by; bytes of pieces
 #: merged at once (so few that a 16-bit number names each symbol, unless one key has more).
 GRAM, STEP, BLOCK = 32, 10, 60_000
+#: A key with more different pieces than this (about a block of text) is crowded: its strings are told apart by hash.
+CROWD = 400
+PIECES, SPLIT = "id long, key long, content long, first int, count int", "key long, id long, first int, count int, repeated boolean, nth int"
 
 
 def cut_pieces(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,7 +136,8 @@ def split_equal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pieces sorted by key, content, document and start: mark all but the first of equal ones as repeated.
 
     The first of each content is kept for comparison if its key has other
-    contents too.  Only one row is carried from batch to batch.
+    contents too; ``nth`` counts the contents of a key from 0.  Only one row is
+    carried from batch to batch.
     """
     pending = None
     for batch in batches:
@@ -142,12 +147,17 @@ def split_equal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         other_key = np.concatenate([[True], key[1:] != key[:-1]])
         fresh = other_key | np.concatenate([[True], content[1:] != content[:-1]])
         heads = np.flatnonzero(fresh)
+        key_starts = np.flatnonzero(other_key[heads])
+        key_number = np.cumsum(other_key[heads]) - 1
+        nth = np.arange(len(heads)) - key_starts[key_number]
+        if pending is not None:
+            nth[key_number == 0] += pending["nth"].iloc[0]
         same = key[heads[1:]] == key[heads[:-1]]
         paired = np.concatenate([[False], same]) | np.concatenate([same, [False]])
         if pending is not None and pending["paired"].iloc[0]:
             paired[0] = True
         # The head of the last content waits: the next batch may bring its copies or its key's other contents.
-        out = batch.assign(repeated=~fresh)
+        out = batch.assign(repeated=~fresh, nth=nth[np.cumsum(fresh) - 1])
         chosen = ~fresh
         chosen[heads[:-1][paired[:-1]]] = True
         # Of copies with the very same place (a repeated row) none is later than the other.
@@ -155,10 +165,10 @@ def split_equal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         twice = np.concatenate([[False], (place[1:] == place[:-1]).all(1)]) & ~fresh
         head_of = heads[np.cumsum(fresh) - 1]
         twice |= (place == place[head_of]).all(1) & ~fresh
-        yield out.loc[chosen & ~twice, ["key", "id", "first", "count", "repeated"]]
-        pending = batch.iloc[heads[-1:]].assign(paired=paired[-1])
+        yield out.loc[chosen & ~twice, ["key", "id", "first", "count", "repeated", "nth"]]
+        pending = batch.iloc[heads[-1:]].assign(paired=paired[-1], nth=nth[-1])
     if pending is not None and pending["paired"].iloc[0]:
-        yield pending.assign(repeated=False)[["key", "id", "first", "count", "repeated"]]
+        yield pending.assign(repeated=False)[["key", "id", "first", "count", "repeated", "nth"]]
 
 
 def order_id(text: Column) -> Column:
@@ -198,6 +208,25 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
                     rows = []
             yield pd.DataFrame(rows, columns=["key", "id", "first", "piece"])
 
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each string of the pieces as a piece of its own, with a 128-bit hash as key and content."""
+        def hashed(places: list[tuple[int, int]], hashes: list[bytes]) -> pd.DataFrame:
+            (doc, first), (key, content) = np.array(places, np.int64).reshape(-1, 2).T, np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).T
+            return pd.DataFrame({"id": doc, "key": key, "content": content, "first": first, "count": 1})
+
+        for batch in batches:
+            places, hashes = [], []
+            for doc, text, own in zip(batch["id"], batch["text"], batch["own"]):
+                raw = text.encode("utf-8", "replace")
+                for p in own:
+                    starts = range(p["first"], p["first"] + p["count"])
+                    places += [(doc, i) for i in starts]
+                    hashes += [hashlib.blake2b(raw[i:i + length], digest_size=16).digest() for i in starts]
+                    if len(places) > 50_000:
+                        yield hashed(places, hashes)
+                        places, hashes = [], []
+            yield hashed(places, hashes)
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = None
         for batch in batches:
@@ -221,13 +250,23 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         return pd.concat(results, ignore_index=True)
 
     texts = docs.select(order_id(text_or_empty()).alias("id"), text_or_empty().alias("text"))
-    cut = texts.mapInPandas(pieces, "id long, key long, content long, first int, count int")
-    ordered = cut.repartition("key").sortWithinPartitions("key", "content", "id", "first")
-    split = written(ordered.mapInPandas(split_equal, "key long, id long, first int, count int, repeated boolean"), "repeated-pieces")
-    own = split.where("not repeated").groupBy("id").agg(F.collect_list(F.struct("key", "first", "count")).alias("own"))
-    sliced = texts.join(own, "id").dropDuplicates(["id"]).mapInPandas(slices, "key long, id long, first int, piece binary")
-    edges = sliced.repartition("key").sortWithinPartitions("key").mapInPandas(compare, "id long, first int, count int")
-    starts = split.where("repeated").select("id", "first", "count").unionByName(edges)
+
+    def settled(cut: DataFrame) -> DataFrame:
+        return cut.repartition("key").sortWithinPartitions("key", "content", "id", "first").mapInPandas(split_equal, SPLIT)
+
+    def with_text(some: DataFrame) -> DataFrame:
+        own = some.groupBy("id").agg(F.collect_list(F.struct("key", "first", "count")).alias("own"))
+        return texts.join(own, "id").dropDuplicates(["id"])
+
+    split = written(settled(texts.mapInPandas(pieces, PIECES)), "repeated-pieces")
+    starts, mixed = split.where("repeated").select("id", "first", "count"), split.where("not repeated")
+    crowded = written(mixed.where(F.col("nth") == CROWD).select("key"), "crowded-keys")
+    if not crowded.isEmpty():
+        alone = settled(with_text(mixed.join(crowded, "key", "left_semi")).mapInPandas(strings, PIECES))
+        starts = starts.unionByName(alone.where("repeated").select("id", "first", "count"))
+        mixed = mixed.join(crowded, "key", "left_anti")
+    sliced = with_text(mixed).mapInPandas(slices, "key long, id long, first int, piece binary")
+    starts = starts.unionByName(sliced.repartition("key").sortWithinPartitions("key").mapInPandas(compare, "id long, first int, count int"))
     return written(starts.groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("first", (F.col("first") + F.col("count") + length - 1).alias("end")))).alias("spans"),
     ), "repeated-spans")

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from eventlens.llm import bwt_merge
 from eventlens.llm.bwt_merge import remove_repeats, repeated_starts
 
 
@@ -54,3 +55,18 @@ def test_repeats_across_documents(spark, odd_documents):
         assert (bytes(row.kept), row.n_removed) == (kept, removed), row.doc_id
     assert sum(r.n_removed for r in result) > 5000
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_passage_in_very_many_documents_is_compared_in_small_blocks(spark, monkeypatch):
+    def small_blocks_only(pieces, *rest):
+        assert sum(map(len, pieces)) < 100_000
+        return repeated_starts(pieces, *rest)
+
+    monkeypatch.setattr(bwt_merge, "repeated_starts", small_blocks_only)
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = letters(300)
+    rows = [(i, letters(rng.randint(90, 150)) + passage[rng.randint(0, 3):] + letters(120)) for i in range(1500)]
+    expected = brute(rows, 100)
+    result = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_removed) for r in result} == expected
