@@ -29,6 +29,40 @@ ASIDE_WORDS = {
     "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
     "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Those that name what readers wrote, which may well be longer than the article.
+REPLY_WORDS = {"comment", "comments", "disqus", "replies"}
+#: A name with one of these ("no-sidebar", "content-with-sidebar") tells how a page is laid out, not what a container is.
+LAYOUT_WORDS = {"has", "no", "not", "with", "without"}
+
+
+def aside_words(names: str) -> set[str]:
+    """The words of class names, ids and roles that mark a container as beside the article."""
+    each = (set(re.split(r"[^a-z]+", name)) for name in names.split())
+    return {word for words in each if not words & LAYOUT_WORDS for word in words & ASIDE_WORDS}
+
+
+def beside_article(containers: list[tuple[int, str, bool, set[str]]], lengths: list[int]) -> list[bool]:
+    """Which containers (parent, tag, surely beside, aside words), parents first, stand beside the article.
+
+    Words don't count on what must hold the article: the page's body and main
+    element, an article, what holds the longest of these, and what holds most
+    of the page's text.  Replies stay beside however long they are.
+    """
+    lengths = list(lengths)
+    for i in range(len(containers) - 1, 0, -1):
+        lengths[containers[i][0]] += lengths[i]
+    holders = {0}
+    for kind in ("article", "main"):
+        own = [i for i, (_, tag, _, words) in enumerate(containers) if tag == kind and not words & REPLY_WORDS]
+        at = max(own, key=lambda i: lengths[i], default=0)
+        while at:
+            holders.add(at)
+            at = containers[at][0]
+    beside = [False]
+    for i, (parent, tag, surely, words) in enumerate(containers[1:], 1):
+        holds = i in holders or tag in ("html", "body", "main") or not words & REPLY_WORDS and (tag == "article" or 2 * lengths[i] > lengths[0])
+        beside.append(beside[parent] or surely or bool(words) and not holds)
+    return beside
 
 
 def page_blocks(page: str | None) -> list[tuple[str, bool, str]]:
@@ -39,15 +73,18 @@ def page_blocks(page: str | None) -> list[tuple[str, bool, str]]:
     tracked, and a closing tag closes what was opened inside it.
     """
     page = page or ""
-    blocks: list[tuple[str, bool, str]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    blocks: list[tuple[int, str, str]] = []
+    stack: list[tuple[str, str, int]] = [("", "", 0)]
+    containers: list[tuple[int, str, bool, set[str]]] = [(0, "", False, set())]
+    lengths = [0]
     parts: list[str] = []
     at = 0
 
     def close_block():
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((stack[-1][1], stack[-1][2], text))
+            blocks.append((stack[-1][2], stack[-1][1], text))
+            lengths[stack[-1][2]] += len(text)
         parts.clear()
 
     while found := TAG.search(page, at):
@@ -72,12 +109,14 @@ def page_blocks(page: str | None) -> list[tuple[str, bool, str]]:
                 names = " ".join(n.strip("\"'") for n in NAMES.findall(attributes)).lower()
                 words = set(re.split(r"[^a-z]+", names))
                 inside = "article" in (name for name, _, _ in stack)
-                beside = stack[-1][2] or tag in ASIDE or (tag == "header" and not inside) or bool(words & ASIDE_WORDS)
+                containers.append((stack[-1][2], tag, tag in ASIDE or (tag == "header" and not inside), aside_words(names)))
+                lengths.append(0)
                 step = ".".join([tag, *sorted(words - {""})])
-                stack.append((tag, f"{stack[-1][1]}/{step}", beside))
+                stack.append((tag, f"{stack[-1][1]}/{step}", len(containers) - 1))
     parts.append(page[at:])
     close_block()
-    return blocks
+    beside = beside_article(containers, lengths)
+    return [(path, beside[i], text) for i, path, text in blocks]
 
 
 def best_container(blocks: list[tuple[str, bool, str]]) -> tuple[str | None, int]:

@@ -101,6 +101,18 @@ def test_main_text_by_host(spark):
     assert page_blocks("<p>a<script>b") == [("", False, "a")]
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="no-sidebar"><p>{}</p><div class="sidebar">x</div></body>',
+    '<body class="widget"><p>{}</p><div class="widget">x</div></body>',
+    '<div class="elementor-widget"><p>{}</p></div><div class="menu">x</div>',
+    '<div class="widget"><article><p>{}</p></article></div><div class="comments">' + "reply " * 90 + "</div>",
+    '<main class="content-with-sidebar"><p>{}</p><div id="comments"><article class="comment">' + "reply " * 90 + "</article></div></main>",
+])
+def test_wrappers_named_after_what_stands_beside_keep_their_article(page):
+    text = "The whole article, " * 9 + "to its end."
+    assert [t for _, beside, t in page_blocks(page.format(text)) if not beside] == [text]
+
+
 def test_pipeline_keeps_clean_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     columns, before = docs.columns, docs.count()
