@@ -33,6 +33,8 @@ ASIDE_WORDS = {
 REPLY_WORDS = {"comment", "comments", "disqus", "replies"}
 #: A name with one of these ("no-sidebar", "content-with-sidebar") tells how a page is laid out, not what a container is.
 LAYOUT_WORDS = {"has", "no", "not", "with", "without"}
+#: A path through an article or main element, and the length from which a block is prose rather than a label or link.
+IN_ARTICLE, PROSE = r"/(article|main)(\.|/|$)", 40
 
 
 def aside_words(names: str) -> set[str]:
@@ -119,8 +121,25 @@ def page_blocks(page: str | None) -> list[tuple[str, bool, str]]:
     return [(path, beside[i], text) for i, path, text in blocks]
 
 
+def widened(path: str, blocks: list[tuple[str, bool, str]]) -> str:
+    """The container around ``path`` that holds the whole article, on a page that doesn't mark it with an element.
+
+    A parent that adds text is taken.  The page itself, and what lies beyond a
+    parent that adds nothing, often have stray labels, so they must add prose.
+    """
+    texts = [(p, text) for p, beside, text in blocks if not beside and not re.search(IN_ARTICLE, p)]
+    at, near = path, True
+    while at:
+        at = at.rpartition("/")[0]
+        added = [text for p, text in texts if f"{p}/".startswith(f"{at}/") and not f"{p}/".startswith(f"{path}/")]
+        near = near and bool(added) and at.rpartition("/")[2].split(".")[0] not in ("", "html", "body")
+        if near or any(len(text) >= PROSE for text in added):
+            path = at
+    return path
+
+
 def best_container(blocks: list[tuple[str, bool, str]]) -> tuple[str | None, int]:
-    """The path with most text, and how much; an article or main element stands for all within it."""
+    """The path with most text, widened to the whole article, and its score; an article or main element stands for all within it."""
     score: dict[str, int] = defaultdict(int)
     for path, beside, text in blocks:
         if beside:
@@ -132,7 +151,8 @@ def best_container(blocks: list[tuple[str, bool, str]]) -> tuple[str | None, int
         else:
             score[path] += 2 * len(text)
             score["/".join(steps[:-1])] += len(text)
-    return max(((path, n) for path, n in score.items()), key=lambda s: (s[1], s[0]), default=(None, 0))
+    path, n = max(((path, n) for path, n in score.items()), key=lambda s: (s[1], s[0]), default=(None, 0))
+    return path if path is None or re.search(IN_ARTICLE, path) else widened(path, blocks), n
 
 
 def extract_main_text(pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -140,7 +160,8 @@ def extract_main_text(pages: DataFrame, columns: list[str] | None = None) -> Dat
 
     Each page names the container that holds most of its text; the pages of a
     host vote, and the text is taken from the host's winner.  A page without
-    text there uses its own best container.  What stands beside an article
+    text there uses its own best container, and so does one whose article
+    reaches beyond the winner.  What stands beside an article
     (menus, headers, footers, sidebars, notices, adverts, forms, comments) is
     left out wherever it is.
 
@@ -172,7 +193,9 @@ def extract_main_text(pages: DataFrame, columns: list[str] | None = None) -> Dat
     def within(path):
         return F.filter("page.blocks", lambda b: (b["path"] == path) | b["path"].startswith(F.concat(path, F.lit("/"))))
 
-    taken = parsed.join(winners, "host", "left").withColumn("chosen", within(F.col("winner")))
+    wider = F.col("winner").startswith(F.concat("page.best", F.lit("/"))) & ~F.col("winner").rlike(IN_ARTICLE)
+    taken = parsed.join(winners, "host", "left").withColumn("winner", F.when(wider, F.col("page.best")).otherwise(F.col("winner")))
+    taken = taken.withColumn("chosen", within(F.col("winner")))
     voted = F.size("chosen") > 0
     container = F.when(voted, F.col("winner")).otherwise(F.col("page.best"))
     chosen = F.when(voted, F.col("chosen")).otherwise(within(F.col("page.best")))

@@ -113,6 +113,18 @@ def test_wrappers_named_after_what_stands_beside_keep_their_article(page):
     assert [t for _, beside, t in page_blocks(page.format(text)) if not beside] == [text]
 
 
+def test_articles_without_an_element_are_taken_whole(spark):
+    lead, text, items = "What it is about, in short. " * 4, "The long rest of it. " * 45, "<li>one more thing to buy</li>" * 40
+    short = f'<div class="post"><div class="text">{text}</div></div>'
+    rows = [("a", f'<div class="post"><div class="lead">{lead}</div><div class="text">{text}</div></div><div class="teaser">short</div>'),
+            ("b", f'<div class="post"><p>{lead}</p><ul>{items}</ul></div>'), ("c", f'<body><div class="lead">{lead}</div><div class="text">{text}</div></body>'),
+            ("d", f'<div class="post"><div class="lead">{lead}</div><div class="text">{text}</div></div>'), ("d", short), ("d", short)]
+    found = extract_main_text(spark.createDataFrame([(f"http://{host}.example/{i}", page) for i, (host, page) in enumerate(rows)], "url string, html string"))
+    texts = [r.text for r in found.orderBy("url").collect()]
+    both = (lead + text).strip()
+    assert texts == [both, lead + " ".join(["one more thing to buy"] * 40), both, both, text.strip(), text.strip()]
+
+
 def test_pipeline_keeps_clean_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     columns, before = docs.columns, docs.count()
