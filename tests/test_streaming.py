@@ -158,3 +158,19 @@ def test_history_join_with_retention_equals_interval_join(spark, sf001, tmp_path
         add_parts(sf001, str(data), table, range(0, PARTS))
     pairs = jobs.history_join_stream(spark, str(data), out=str(tmp_path / "job"), max_files=1, retention_s=5)
     assert_same(pairs, result_sql("interval_join"), sf001)
+
+
+def test_clicks_that_come_late_are_processed_or_kept_aside(spark, sf001, tmp_path):
+    from eventlens.streaming.sequential import process_clicks_stream
+
+    data = tmp_path / "data"
+    data.mkdir()
+    ORDER["click_log"] = "offset"
+    add_parts(sf001, str(data), "click_log", range(0, PARTS))
+    clicks = spark.read.parquet(f"{sf001}/click_log.parquet").where("user IS NOT NULL AND ts IS NOT NULL").count()
+    whole = process_clicks_stream(spark, sf001, out=str(tmp_path / "whole")).collect()
+    parts = process_clicks_stream(spark, str(data), out=str(tmp_path / "parts"), max_files=1).collect()
+    assert sorted(parts) == sorted(whole) and sum(r.clicks for r in parts) == clicks
+    strict = process_clicks_stream(spark, str(data), out=str(tmp_path / "strict"), max_files=1, max_disorder="1 minute")
+    late = spark.read.parquet(f"{tmp_path}/strict/result/side=late").count()
+    assert late > 0 and sum(r.clicks for r in strict.collect()) + late == clicks
