@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import (
-    bag_minhash, bwt_merge, harmonic_packing, host_consensus, host_rules, line_crf, sequence_files, toxicity_gru, url_filter, winnowing,
+    bag_minhash, bwt_merge, harmonic_packing, host_consensus, host_rules, line_crf, piece_codec, ranked_search, sequence_files, toxicity_gru, url_filter, winnowing,
 )
 from eventlens.llm.common import read_table
 from eventlens.llm.tokens import default_tokenizer_path, load_tokenizer
@@ -80,3 +80,18 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = host_consensus.extract_main_text(read_table(spark, data_dir, "pages"), columns=["page_id", "url"])
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "container")
+
+
+def encode_with_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as vocabulary ids and back."""
+    docs = read_table(spark, data_dir, "documents")
+    encoded = piece_codec.encode_pieces(docs, piece_codec.load_model(default_tokenizer_path("piece_bpe_32k.model")), columns=["doc_id"])
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), "agreed",
+    )
+
+
+def rank_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that come nearest to every benchmark item by their words."""
+    return ranked_search.search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
