@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
+import string
 from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
-from itertools import repeat
+from itertools import pairwise, repeat
 from math import inf
 from operator import add
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from eventlens.llm.common import in_blocks, text_or_empty
+from eventlens.llm.tokens import LETTERS
 from eventlens.session import ship_code
 
 SPACE = "▁"
@@ -24,6 +26,9 @@ SPACE = "▁"
 #: Characters that are encoded, checked and decoded at a time.
 BLOCK = 1 << 20
 
+#: A vocabulary that leaves this as it is, but for the signs of spaces, has no rules to rewrite texts.
+PROBE = "  ＡÀ ﬁ\t x "
+
 
 class MergeEncoder:
     """Ids of a text by merging adjacent symbols, best-scored pair first.
@@ -34,13 +39,18 @@ class MergeEncoder:
     join the agenda until it is empty.  Characters outside the vocabulary
     become their UTF-8 bytes.
 
-    No piece joins a word to a space behind it, so a text is cut there, and
-    each distinct word is merged once and then remembered.  If a vocabulary has
-    such pieces, texts are merged as a whole.
+    Where no piece joins a word to a space, a line end or a punctuation mark
+    behind it, a text is cut there, and each distinct word is merged once and
+    then remembered.
+
+    The sentencepiece library encodes every new word as well.  Where it gives
+    other ids, they are used and the word is noted in ``differing``.
     """
 
-    def __init__(self, model: bytes, remembered: int = 700_000, longest: int = 40):
+    def __init__(self, model: bytes, remembered: int = 8_000_000, short: int = 40):
         self.library = SentencePieceProcessor(model_proto=model)
+        if self.library.normalize(PROBE) != (SPACE + PROBE).replace(" ", SPACE):
+            raise ValueError("the vocabulary rewrites texts before it encodes them")
         numbers = list(range(self.library.get_piece_size()))
         pieces, scores = self.library.id_to_piece(numbers), self.library.get_score(numbers)
         plain = [i for i in numbers if not (self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i)
@@ -48,11 +58,23 @@ class MergeEncoder:
         self.ids = {pieces[i]: i for i in plain}
         self.cost = {pieces[i]: -scores[i] for i in plain if len(pieces[i]) > 1}
         self.byte_ids = {int(pieces[i][3:5], 16): i for i in numbers if self.library.is_byte(i)}
-        self.remembered, self.longest = remembered, longest
+        self.remembered, self.short, self.held = remembered, short, 0
         self.words: dict[str, bytes] = {}
-        separate = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.cost)
-        breaks = "" if any("\n" in piece for piece in self.cost) else "\n"
-        self.cut = re.compile(f"{SPACE}+[^{SPACE}{breaks}]*|[^{SPACE}][^{SPACE}{breaks}]*" if separate else "(?s:.+)")
+        self.differing: set[str] = set()
+        self.cut = re.compile(self._places_to_cut())
+
+    def _places_to_cut(self) -> str:
+        """A pattern for stretches of text that no piece of the vocabulary reaches across."""
+        joined = {pair for piece in self.cost for pair in pairwise(piece)}
+        if any(right == SPACE != left for left, right in joined):
+            return "(?s:.+)"
+        if any("\n" in pair for pair in joined):
+            return f"{SPACE}+[^{SPACE}]*"
+        behind_letters = {right for left, right in joined if re.match(f"[{LETTERS}]", left)}
+        marks = "".join(re.escape(c) for c in string.punctuation if c not in behind_letters)
+        inside = f"[^{SPACE}\n{marks}]*"
+        more = f"(?:(?<![{LETTERS}])[{marks}]{inside})*" if marks else ""
+        return f"(?:{SPACE}+|[^{SPACE}]){inside}{more}"
 
     def _merge_word(self, parts: list[str]) -> None:
         """Merge few symbols: their agenda is short enough to be searched from end to end."""
@@ -95,7 +117,7 @@ class MergeEncoder:
     def merge(self, text: str) -> list[int]:
         """Ids of one stretch of text."""
         parts = list(text)
-        if len(parts) <= self.longest:
+        if len(parts) <= self.short:
             self._merge_word(parts)
         else:
             self._merge_long(parts)
@@ -110,31 +132,37 @@ class MergeEncoder:
                 ids.append(self.library.unk_id())
         return ids
 
-    def _learn(self, word: str) -> bytes:
-        ids = array("i", self.merge(word)).tobytes()
-        if len(word) <= self.longest:
-            if len(self.words) >= self.remembered:
-                self.words.clear()
-            self.words[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as 32-bit integers, one after the other."""
-        if not text:
-            return b""
-        known = self.words.get
-        return b"".join([known(w) or self._learn(w) for w in self.cut.findall(SPACE + text.replace(" ", SPACE))])
+    def _learn(self, words: list[str]) -> None:
+        # The library puts a space before every text; a line end keeps it apart from words that have none.
+        checked = self.library.encode([w[1:] if w.startswith(SPACE) else "\n" + w for w in words], num_threads=1)
+        for word, right in zip(words, checked, strict=True):
+            if word == SPACE:
+                right = self.merge(word)  # no text, which the library encodes as nothing
+            elif not word.startswith(SPACE):
+                right = right[2:]
+            if self.merge(word) != right:
+                self.differing.add(word)
+            self.words[word] = array("i", right).tobytes()
+            self.held += len(word)
+
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
+        """Each text's ids as 32-bit integers, and whether the library agreed with all of its words."""
+        if self.held > self.remembered:
+            self.words.clear()
+            self.held = 0
+        split = [self.cut.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        self._learn(list({word for words in split for word in words if word not in self.words}))
+        agreed = [not self.differing or self.differing.isdisjoint(words) for words in split]
+        return [b"".join([self.words[word] for word in words]) for words in split], agreed
 
 
 def encode_pieces(docs: DataFrame, model: bytes, columns: list[str] | None = None, decode: bool = True) -> DataFrame:
     """Texts as vocabulary ids: ``columns`` (default: all), ``ids``, ``decoded`` and ``agreed``.
 
-    Every text's ids end with the vocabulary's end id.  Each block of texts is
-    also encoded by the sentencepiece library.  ``agreed`` is false where the
-    library gives other ids (its normalisation rules, for instance, are not
-    repeated here); those ids are then used, so ``ids`` are the library's in
-    every case.  ``decoded`` is the text that the library makes of the ids
-    (null with ``decode=False``).
+    Every text's ids end with the vocabulary's end id.  ``agreed`` tells whether
+    the sentencepiece library gives the same ids for all words of the text; if
+    not, the library's are used.  ``decoded`` is the text that the library makes
+    of the ids (null with ``decode=False``).
 
     Null or empty text: only the end id, decoded as an empty text.  Repeated
     rows: encoded each.  Very long texts: encoded whole, in memory that grows
@@ -157,14 +185,10 @@ def encode_pieces(docs: DataFrame, model: bytes, columns: list[str] | None = Non
                 part = texts[block]
                 if not part:
                     continue
-                own = [encoder.encode(text) + end for text in part]
-                lists = [np.frombuffer(ids, np.int32).tolist() for ids in own]
-                right = library.encode(part, add_eos=True, num_threads=1)
-                agreed = [a == b for a, b in zip(lists, right, strict=True)]
-                if not all(agreed):
-                    own = [array("i", ids).tobytes() for ids in right]
+                found, agreed = encoder.encode(part)
+                own = [ids + end for ids in found]
                 sizes = np.array([0, *map(len, own)]).cumsum() // 4
-                decoded = library.decode(right, num_threads=1) if decode else [None] * len(part)
+                decoded = library.decode([np.frombuffer(ids, np.int32).tolist() for ids in own], num_threads=1) if decode else [None] * len(part)
                 ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.frombuffer(b"".join(own), np.int32)))
                 columns = [batch.column("kept")[block], ids, pa.array(decoded, pa.string()), pa.array(agreed)]
                 yield pa.RecordBatch.from_arrays(columns, ["kept", *results])

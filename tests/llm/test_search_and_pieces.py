@@ -29,7 +29,11 @@ def test_agenda_merges_like_the_library(piece_model):
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(3000)]
     texts += ["x" * 5000, "abcdefgh" * 4000, " " * 3000 + "end"]
     for text in texts:
-        assert np.frombuffer(encoder.encode(text), np.int32).tolist() == library.encode(text), text[:80]
+        ids = [i for word in (encoder.cut.findall("▁" + text.replace(" ", "▁")) if text else []) for i in encoder.merge(word)]
+        assert ids == library.encode(text), text[:80]
+    ids, agreed = encoder.encode(texts)
+    assert [np.frombuffer(i, np.int32).tolist() for i in ids] == library.encode(texts)
+    assert all(agreed) and not encoder.differing
 
 
 def test_encoded_documents_decode_again(spark, odd_documents, piece_model):
