@@ -12,6 +12,7 @@ from eventlens.session import scratch_dir
 from eventlens.sources.behavior import parse_behavior
 from eventlens.sources.tables import read_table, table_path
 from eventlens.sources.tablestore import create_table, declare_source
+from eventlens.sources.text import csv_rows, read_lines
 from eventlens.sources.upsert import changes, init_target, merge_latest
 from eventlens.streaming.runner import file_stream, run_available, table_stream
 
@@ -36,6 +37,26 @@ def sql_group_count(spark: SparkSession, data_dir: str, *, result: str = "user_c
     return spark.table(result)
 
 
+CSV_COUNT_SQL = "SELECT user, count(user) AS cnt FROM {source} GROUP BY user"
+
+
+def csv_click_counts(spark: SparkSession, folder: str, *, source: str = "click_files") -> DataFrame:
+    """Each user's clicks in the CSV files of ``folder``, declared as the SQL table ``source``.
+
+    The files have no header; lines hold user, url and ts.  Rows without a user
+    form one row with count 0.
+    """
+    csv_rows(read_lines(spark, folder), "user STRING, url STRING, ts BIGINT").createOrReplaceTempView(source)
+    return spark.sql(CSV_COUNT_SQL.format(source=source))
+
+
+def collect_lines(spark: SparkSession, folder: str, out: str, *, max_files: int | None = None) -> DataFrame:
+    """The lines of all text files that ``folder`` has had so far, taken up by a stream that continues where it stopped."""
+    lines = read_lines(spark, folder, streaming=True, max_files=max_files)
+    run_available(lines.writeStream.format("parquet").option("path", f"{out}/lines"), f"{out}/checkpoint")
+    return spark.read.schema("value string").parquet(f"{out}/lines")
+
+
 # Hourly clicks per user labelled by window end.  Batch SQL has no watermark,
 # so each row carries the event-time high-water mark of the rows that arrived
 # before it; a row is counted only if its hour had not closed by then, i.e.

@@ -16,6 +16,7 @@ from eventlens.operators.timers import throttled_fire_times
 from eventlens.sources.tables import read_table
 
 HOUR_MS = 3_600_000
+DAY_MS = 86_400_000
 PAIR_COLUMNS = ["txn_id", "app_entry_id", "bank_entry_id", "app_ts", "bank_ts", "app_cents", "bank_cents"]
 
 
@@ -110,3 +111,26 @@ def reconcile(spark: SparkSession, data_dir: str, *, bound_ms: int = 5_000) -> D
     app = _app(spark, data_dir).select("txn_id", "entry_id", "ts")
     bank = read_table(spark, data_dir, "bank_ledger").select("txn_id", "entry_id", "ts")
     return _reconcile(app, bank, "txn_id", bound_ms)
+
+
+def settlement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and shop: how the payments settled, and both ledgers' totals.
+
+    An outcome of ``reconcile`` counts for the shop and UTC day of its app
+    entry; one without an app entry for no shop and its bank entry's day.
+    Matched amounts differ unless both are known and equal.
+    """
+    outcomes = reconcile(spark, data_dir)
+    app = _app(spark, data_dir).select(
+        F.col("entry_id").alias("app_entry_id"), "shop_id", F.col("ts").alias("app_ms"), F.col("amount_cents").alias("app_amount"))
+    bank = read_table(spark, data_dir, "bank_ledger").select(
+        F.col("entry_id").alias("bank_entry_id"), F.col("ts").alias("bank_ms"), F.col("amount_cents").alias("bank_amount"))
+    entries = outcomes.join(app, "app_entry_id", "left").join(bank, "bank_entry_id", "left")
+    # Whole days since the epoch, so the session's time zone plays no part.
+    day = F.date_from_unix_date(F.floor(F.coalesce("app_ms", "bank_ms") / DAY_MS).cast("int"))
+    equal = F.coalesce(F.col("app_amount") == F.col("bank_amount"), F.lit(False))
+    counts = [F.count_if(F.col("status") == s).alias(s) for s in ("matched", "app_only", "bank_only", "superseded")]
+    differing = F.count_if((F.col("status") == "matched") & ~equal).alias("differing")
+    totals = [F.coalesce(F.sum(f"{side}_amount"), F.lit(0)).alias(f"{side}_cents") for side in ("app", "bank")]
+    return entries.groupBy(day.alias("day"), "shop_id").agg(*counts, differing, *totals).select(
+        "day", "shop_id", "matched", "differing", "app_only", "bank_only", "superseded", "app_cents", "bank_cents")

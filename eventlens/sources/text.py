@@ -1,4 +1,4 @@
-"""Text-line sources: plain lines and ``key seconds`` lines."""
+"""Text-line sources: plain lines, CSV lines and ``key seconds`` lines."""
 
 from __future__ import annotations
 
@@ -8,10 +8,32 @@ from pyspark.sql import functions as F
 from eventlens.sources.behavior import whole_seconds
 
 
-def read_lines(spark: SparkSession, path: str, *, streaming: bool = False) -> DataFrame:
-    """One row (``value``) per line of the text files under ``path``, as a table or a stream."""
+def read_lines(spark: SparkSession, path: str, *, streaming: bool = False, max_files: int | None = None) -> DataFrame:
+    """One row (``value``) per line of the text files under ``path``, as a table or a stream.
+
+    A line ends at a newline only, together with a carriage return right
+    before it; a carriage return elsewhere is text.  Nothing else is trimmed,
+    so an empty line is an empty value.  Large files are read by several tasks.
+    A stream takes at most ``max_files`` files per batch.
+    """
     reader = spark.readStream if streaming else spark.read
-    return reader.text(path)
+    if streaming and max_files:
+        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    lines = reader.option("lineSep", "\n").text(path)
+    ended = F.col("value").endswith(F.lit("\r"))
+    return lines.select(F.when(ended, F.expr("left(value, length(value) - 1)")).otherwise(F.col("value")).alias("value"))
+
+
+def csv_rows(lines: DataFrame, ddl_columns: str) -> DataFrame:
+    """The rows of CSV lines without a header, typed by ``ddl_columns``; nothing is inferred.
+
+    A field in double quotes may hold commas, and two double quotes for one.  An
+    empty or missing field is null, and so is one that its type can't hold;
+    the row stays.  Fields beyond the declared ones are ignored (up to 20,480
+    in a line) and empty lines give no row.  Works on tables and streams.
+    """
+    row = F.from_csv("value", F.lit(ddl_columns), {"escape": '"'})
+    return lines.where("value != ''").select(row.alias("row")).select("row.*")
 
 
 def parse_key_time(lines: DataFrame, line_col: str = "line", id_col: str = "line_no") -> DataFrame:
