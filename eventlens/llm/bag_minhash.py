@@ -144,6 +144,30 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a_root", "b", "b_root", "a_text", "b_text").mapInPandas(check, "a_root binary, b_root binary").distinct()
 
 
+def shared_weights(texts: DataFrame) -> DataFrame:
+    """For each of the ``texts`` (digest, text): ``total`` shingles, and how many of them another text has too (``shared``)."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            for block in in_blocks(map(len, batch["text"]), 1_000_000):
+                own = [shingles(t, hashes) for t in batch["text"].iloc[block]]
+                yield pd.DataFrame({
+                    "key": np.repeat(batch["key"].iloc[block].to_numpy(), [len(h) for h, _ in own]),
+                    "shingle": np.concatenate([h for h, _ in own]).view(np.int64),
+                    "weight": np.concatenate([w for _, w in own]),
+                })
+
+    keyed = texts.select(F.xxhash64("digest").alias("key"), "text")
+    owners = keyed.mapInPandas(cut, "key long, shingle long, weight long").groupBy("shingle").agg(
+        F.min("key").alias("key"), F.max("key").alias("other"), F.sum("weight").alias("weight"))
+    alone = owners.where("key = other").groupBy("key").agg(F.sum("weight").alias("alone"))
+    words = F.regexp_count("text", F.lit(r"[^ \t-\r]+"))
+    total = F.greatest(words - 4, F.lit(1)).cast("long")
+    sizes = texts.select("digest", F.xxhash64("digest").alias("key"), total.alias("total"))
+    return sizes.join(alone, "key", "left").select("digest", "total", (F.col("total") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``class_id`` (least id of its class) and ``class_size`` for every document.
 
@@ -190,12 +214,17 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         if links * 50 <= placed.select("digest").distinct().count():  # leaders have little left to find
             break
 
-    # What still shares buckets across classes: pairs that agree in two bands or more.
+    # What still shares buckets across classes.  Of two linked texts, at least one has so few shingles of its own
+    # that a text of its size could be linked to it; so the many edited copies of one text are not compared with each other.
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-    rest = written(placed.join(mixed, "bucket").join(nodes.select("digest", "bands"), "digest"), "mixed-buckets")
-    a, b = (rest.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in ("digest", "root", "bands"))) for side in "ab")
-    near = (F.col("a_root") < F.col("b_root")) & (F.size(F.array_intersect("a_bands", "b_bands")) >= 2)
-    pairs = a.join(b, "bucket").where(near).select(F.col("a_digest").alias("a"), "a_root", F.col("b_digest").alias("b"), "b_root").distinct()
+    rest = written(placed.join(mixed, "bucket").select("bucket", "digest", "root"), "mixed-buckets")
+    weights = shared_weights(texts.join(rest.select("digest").distinct(), "digest"))
+    reach = F.col("shared") * ((1 + threshold) / threshold) + 1e-6 - F.col("total")  # the largest text it can be linked to
+    sized = written(rest.join(weights.select("digest", "total", reach.alias("reach")), "digest"), "sized-members")
+    a, b = (sized.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in ("digest", "root", "total", "reach"))) for side in "ab")
+    near = (F.col("a_root") != F.col("b_root")) & (F.col("a_reach") >= F.col("b_total")) & (F.col("b_reach") >= F.col("a_total"))
+    pairs = a.where("a_reach >= a_total").join(b, "bucket").where(near).select(
+        F.col("a_digest").alias("a"), "a_root", F.col("b_digest").alias("b"), "b_root").distinct()
     found = written(verified(pairs, texts, threshold), "near-links")
     if not found.isEmpty():
         placed = joined(found)

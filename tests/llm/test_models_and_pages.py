@@ -81,6 +81,29 @@ def test_near_duplicate_classes_equal_brute_force(spark, odd_documents):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_edited_copies_of_one_text(spark):
+    """Many copies that share buckets: most are too different, a few are linked through shorter ones."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(90):
+        copy = list(base[: rng.choice([120, 120, 105, 98])])
+        for at in rng.sample(range(len(copy)), rng.choice([0, 1, 2, 4, 4, 4, 5])):
+            copy[at] = f"x{i}-{at}"
+        rows.append((i, " ".join(copy)))
+    hashes = WordHashes()
+    bags = [shingles(t, hashes) for _, t in rows]
+    root = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if root[a] != root[b] and similarity(bags[a], bags[b]) >= 0.8:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert 5 < len(set(root)) < 85
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(root))
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p><p>no</p>";</script></head><body>
 <header>Site</header><nav><ul><li>Menu</ul></nav><div class="cookie-notice">Cookies</div>
 <article class=post12><h1>Big&nbsp;&amp;  <i>bo</i>ld</h1><p>One &lt;b&gt;<br>two<p>three <!-- x --> a < b
