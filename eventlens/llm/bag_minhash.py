@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.common import in_blocks, text_or_empty, written
@@ -144,8 +144,8 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a_root", "b", "b_root", "a_text", "b_text").mapInPandas(check, "a_root binary, b_root binary").distinct()
 
 
-def shared_weights(texts: DataFrame) -> DataFrame:
-    """For each of the ``texts`` (digest, text): ``total`` shingles, and how many of them another text has too (``shared``)."""
+def shingle_rows(texts: DataFrame) -> DataFrame:
+    """``key``, ``shingle`` and ``weight`` for every distinct shingle of the ``texts`` (key, text)."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -158,14 +158,40 @@ def shared_weights(texts: DataFrame) -> DataFrame:
                     "weight": np.concatenate([w for _, w in own]),
                 })
 
-    keyed = texts.select(F.xxhash64("digest").alias("key"), "text")
-    owners = keyed.mapInPandas(cut, "key long, shingle long, weight long").groupBy("shingle").agg(
-        F.min("key").alias("key"), F.max("key").alias("other"), F.sum("weight").alias("weight"))
-    alone = owners.where("key = other").groupBy("key").agg(F.sum("weight").alias("alone"))
-    words = F.regexp_count("text", F.lit(r"[^ \t-\r]+"))
-    total = F.greatest(words - 4, F.lit(1)).cast("long")
-    sizes = texts.select("digest", F.xxhash64("digest").alias("key"), total.alias("total"))
-    return sizes.join(alone, "key", "left").select("digest", "total", (F.col("total") - F.coalesce("alone", F.lit(0))).alias("shared"))
+    return texts.mapInPandas(cut, "key long, shingle long, weight long")
+
+
+def candidates(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, a_root, b, b_root) of different classes among which are all links of the ``texts`` (digest, root, text).
+
+    Every text's shingles are put in one order, those of the fewest texts first.
+    The first shingle that two linked texts share then stands near the front
+    of both: what follows it, and itself, must hold their whole overlap.  So
+    edited copies of one text, whose own edits come first, are not compared
+    with each other unless enough of them is left.
+    """
+    named = texts.withColumn("key", F.xxhash64("digest"))
+    rows = written(shingle_rows(named.select("key", "text")), "shingles")
+    spread = rows.groupBy("shingle").agg(
+        F.min("key").alias("key"), F.max("key").alias("other"), F.count("*").alias("texts"), F.sum("weight").alias("weight"))
+    alone = spread.where("key = other").groupBy("key").agg(F.sum("weight").alias("alone"))
+    sizes = rows.groupBy("key").agg(F.sum("weight").alias("total")).join(alone, "key", "left").select(
+        "key", "total", F.coalesce("alone", F.lit(0)).alias("alone"))
+    enough = threshold * F.col("total") - 1e-6
+    shared = rows.join(sizes.where(F.col("total") - F.col("alone") >= enough), "key").join(
+        spread.where("key != other").select("shingle", "texts"), "shingle")
+    before = Window.partitionBy("key").orderBy("texts", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    rest = F.col("total") - F.col("alone") - F.coalesce(F.sum("weight").over(before), F.lit(0))
+    front = shared.select("key", "shingle", "total", rest.alias("rest")).where(F.col("rest") >= enough)
+    front = written(front.join(named.select("key", "digest", "root"), "key"), "first-shingles")
+
+    share = threshold / (1 + threshold)  # of both totals, which the overlap of linked texts reaches
+    a, b = (front.select("shingle", *(F.col(c).alias(f"{side}_{c}") for c in ("key", "digest", "root", "total", "rest"))) for side in "ab")
+    near = (F.col("a_root") != F.col("b_root")) & (F.least("a_rest", "b_rest") >= share * (F.col("a_total") + F.col("b_total")) - 1e-6)
+    # For at least one of the two, the rest is that share of twice its own total.
+    far = F.col("b_rest") < 2 * share * F.col("b_total") - 1e-6
+    pairs = a.where(F.col("a_rest") >= 2 * share * F.col("a_total") - 1e-6).join(b, "shingle").where(near & (far | (F.col("a_key") < F.col("b_key"))))
+    return pairs.select(F.col("a_digest").alias("a"), "a_root", F.col("b_digest").alias("b"), "b_root").distinct()
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -176,9 +202,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     connected components.  Equal texts are one node from the start.  In every
     bucket of texts that share a band, all are compared with one leader, and
     again with other leaders while that links many texts of different classes.
-    Then the pairs of different classes that remain are
-    compared directly.  So a large group of copies takes a few comparisons per
-    text, and no link is lost for want of the right leader.
+    Texts that still share a bucket with another class are then compared if
+    their rarest shingles allow a link (``candidates``).  So a large group of
+    copies takes a few comparisons per text, and no link is lost for want of
+    the right leader.
 
     Null or empty text: equal to all others without words, similar to nothing
     else.  Null ``doc_id``: kept; a class of such rows alone has a null id.
@@ -214,17 +241,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         if links * 50 <= placed.select("digest").distinct().count():  # leaders have little left to find
             break
 
-    # What still shares buckets across classes.  Of two linked texts, at least one has so few shingles of its own
-    # that a text of its size could be linked to it; so the many edited copies of one text are not compared with each other.
+    # Texts that still share buckets with other classes.
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-    rest = written(placed.join(mixed, "bucket").select("bucket", "digest", "root"), "mixed-buckets")
-    weights = shared_weights(texts.join(rest.select("digest").distinct(), "digest"))
-    reach = F.col("shared") * ((1 + threshold) / threshold) + 1e-6 - F.col("total")  # the largest text it can be linked to
-    sized = written(rest.join(weights.select("digest", "total", reach.alias("reach")), "digest"), "sized-members")
-    a, b = (sized.select("bucket", *(F.col(c).alias(f"{side}_{c}") for c in ("digest", "root", "total", "reach"))) for side in "ab")
-    near = (F.col("a_root") != F.col("b_root")) & (F.col("a_reach") >= F.col("b_total")) & (F.col("b_reach") >= F.col("a_total"))
-    pairs = a.where("a_reach >= a_total").join(b, "bucket").where(near).select(
-        F.col("a_digest").alias("a"), "a_root", F.col("b_digest").alias("b"), "b_root").distinct()
+    pairs = candidates(texts.join(placed.join(mixed, "bucket").select("digest", "root").distinct(), "digest"), threshold)
     found = written(verified(pairs, texts, threshold), "near-links")
     if not found.isEmpty():
         placed = joined(found)
