@@ -653,14 +653,15 @@ def ingest_time_count_stream(
 
 def throttled_stats_stream(
     spark: SparkSession, data_dir: str, *, out: str | None = None, max_files: int | None = None,
-    period: str | None = None,
+    period: str | None = None, run_s: int = 60,
 ) -> DataFrame:
     """Per-shop payment statistics kept current but published once per ``period`` of wall-clock time.
 
-    With ``period`` set the query runs on a processing-time trigger: entries
-    accumulate in state and each trigger publishes the shops they changed,
-    stamped with the publication time.  Without it, everything available is
-    processed and published now.  Returns every publication.
+    With ``period`` set the query runs for ``run_s`` seconds, and until its
+    first publication at least: entries accumulate in state and each period
+    publishes the shops they changed, stamped with the publication time.
+    Without it, everything available is processed and published now.  Returns
+    every publication.
     """
     out = _out(spark, out, "throttled_stats_stream")
     app = table_stream(spark, data_dir, "app_ledger", max_files=max_files)
@@ -677,8 +678,13 @@ def throttled_stats_stream(
 
     writer = stats.writeStream.outputMode("update").foreachBatch(publish)
     if period:
-        # Runs until stopped; publications accumulate under `out`.
-        writer.option("checkpointLocation", f"{out}/checkpoint").trigger(processingTime=period).start()
+        query = writer.option("checkpointLocation", f"{out}/checkpoint").trigger(processingTime=period).start()
+        try:
+            ended = query.awaitTermination(run_s)  # raises if the query failed
+            while not ended and not store.batch_ids("published"):
+                ended = query.awaitTermination(1)
+        finally:
+            query.stop()
     else:
         run_available(writer, f"{out}/checkpoint")
     return store.all("published").select(

@@ -9,6 +9,7 @@ import pytest
 from eventlens.plans import ledgers, result_sql
 from eventlens.sources.tables import SCHEMAS
 from eventlens.streaming.clicktables import clean_clicks, value_histogram_stream
+from eventlens.streaming.jobs import throttled_stats_stream
 from eventlens.streaming.periodic import window_count_periodic_stream
 from eventlens.streaming.reminders import arrival_reminders_stream, start_reminders
 from eventlens.streaming.running import running_aggregate_stream
@@ -105,6 +106,13 @@ def test_reminders_come_once_and_never_early(spark, tmp_path):
     assert requests == {"a": [3, 3], "b": [1, 1, 1, 1], None: [1, 1]}
 
 
+def test_statistics_are_published_once_per_period(spark, tmp_path):
+    data = write_tables(spark, tmp_path / "in", {"app_ledger": [(i, f"t{i}", "s", i, i) for i in range(1, 5)]})
+    found = throttled_stats_stream(spark, data, out=f"{tmp_path}/out", max_files=1, period="3 seconds", run_s=4).collect()
+    assert [(r.shop_id, r.min_cents, r.max_cents, r.sum_cents, r.n, r.mean_cents) for r in found] == [("s", 1, 4, 10, 4, 2)]
+    assert not spark.streams.active
+
+
 def test_one_sql_text_on_the_table_and_the_stream(spark, tmp_path):
     lines = [f"u{i % 7},p{i % 3},c,{'pv' if i % 4 else 'buy'},{i * 97}" for i in range(200)] + ["bad"]
     data = write_tables(spark, tmp_path / "all", {"behavior_log": list(enumerate(lines))})
