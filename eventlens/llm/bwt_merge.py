@@ -6,8 +6,9 @@ places that depend on nearby bytes alone, so equal strings always fall into
 pieces with the same key.  Pieces that are equal throughout need no comparison;
 pieces with the same key but different bytes, such as the edges of a passage
 that many documents share, meet in one task, where the transforms of their
-shards are merged.  Where very many different pieces have one key, their strings
-are dealt out one by one by a second hash instead, so no task holds them all.
+shards are merged.  A key with more different pieces than a block holds gives way
+to narrower ones, which take in more of the bytes that equal strings share, until
+its pieces lie in blocks of many tasks.
 """
 
 from __future__ import annotations
@@ -27,23 +28,30 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes per hash that decides where pieces are cut; bytes that one round of merging sorts by; bytes of pieces
 #: merged at once (so few that a 16-bit number names each symbol, unless one key has more).
 GRAM, STEP, BLOCK = 32, 10, 60_000
-#: A key with more different pieces than this (about a block of text) is crowded: its strings are told apart by hash.
-CROWD = 400
+#: Different pieces of one key that fill a block; into how many parts a key that has more is narrowed at a time.
+FULL, PARTS = 400, 4
 PIECES, SPLIT = "id long, key long, content long, first int, count int", "key long, id long, first int, count int, repeated boolean, nth int"
+#: The same for pieces that carry their bytes and the place of their gram.
+OWN = ", piece binary, gram int"
 
 
-def cut_pieces(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of starts whose ``length``-byte strings share the place of their least gram hash: key, first start, count."""
-    count = len(text) - length + 1
-    if count <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+def gram_hashes(text: np.ndarray) -> np.ndarray:
+    """A hash of the GRAM bytes at each place."""
     hashes, width = text.astype(np.uint64) + np.uint64(1), 1
     while width < GRAM:
         hashes = hashes[:-width] * MULTIPLIER + hashes[width:]
         hashes ^= hashes >> np.uint64(31)
         width *= 2
     hashes *= MULTIPLIER
-    hashes ^= hashes >> np.uint64(29)
+    return hashes ^ hashes >> np.uint64(29)
+
+
+def cut_pieces(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of starts whose ``length``-byte strings share the place of their least gram hash: key, first start, count."""
+    count = len(text) - length + 1
+    if count <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    hashes = gram_hashes(text)
     least, width, window = hashes, 1, length - GRAM + 1
     while 2 * width <= window:
         least = np.minimum(least[:-width], least[width:])
@@ -55,6 +63,30 @@ def cut_pieces(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, n
     return least[first].view(np.int64), first, np.diff(np.append(first, count))
 
 
+def gram_places(pieces: list[bytes], keys: np.ndarray) -> np.ndarray:
+    """Where in each piece the gram that gave its key first stands."""
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    owner = np.repeat(np.arange(len(pieces)), sizes)
+    hashes = gram_hashes(np.frombuffer(b"".join(pieces), np.uint8)).view(np.int64)
+    hits = np.flatnonzero(hashes == keys[owner[:len(hashes)]])
+    return hits[np.unique(owner[hits], return_index=True)[1]] - (np.cumsum(sizes) - sizes)
+
+
+def narrower(piece: bytes, gram: int, length: int, width: int) -> Iterator[tuple[int, int, int, int]]:
+    """Parts of a piece with keys of their own: key, content, first start and count.
+
+    Strings with the gram at about the same place (``width`` places are one
+    part) share all bytes but a few at their ends; these bytes are the key.
+    """
+    count = len(piece) - length + 1
+    for part in range((gram - count + 1) // width, gram // width + 1):
+        near, far = part * width, part * width + width - 1  # from a string's start to the gram
+        first, last = max(gram - far, 0), min(gram - near, count - 1)
+        shared = part.to_bytes(4, "little") + piece[gram - near:gram - far + length]
+        key, content = (int.from_bytes(hashlib.blake2b(b, digest_size=8).digest(), "little", signed=True) for b in (shared, piece[first:last + length]))
+        yield key, content, first, last - first + 1
+
+
 def suffix_order(shard: np.ndarray, length: int) -> np.ndarray:
     """Starts of a shard's suffixes in order of their first ``length`` bytes; the text is a ring."""
     ring = np.concatenate([shard, np.resize(shard, length)])
@@ -137,10 +169,11 @@ def split_equal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     The first of each content is kept for comparison if its key has other
     contents too; ``nth`` counts the contents of a key from 0.  Only one row is
-    carried from batch to batch.
+    carried from batch to batch.  Further columns are kept.
     """
     pending = None
     for batch in batches:
+        columns = [*batch.columns.drop("content"), "repeated", "nth"]
         if pending is not None:
             batch = pd.concat([pending, batch], ignore_index=True)
         key, content = batch["key"].to_numpy(), batch["content"].to_numpy()
@@ -165,10 +198,10 @@ def split_equal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         twice = np.concatenate([[False], (place[1:] == place[:-1]).all(1)]) & ~fresh
         head_of = heads[np.cumsum(fresh) - 1]
         twice |= (place == place[head_of]).all(1) & ~fresh
-        yield out.loc[chosen & ~twice, ["key", "id", "first", "count", "repeated", "nth"]]
+        yield out.loc[chosen & ~twice, columns]
         pending = batch.iloc[heads[-1:]].assign(paired=paired[-1], nth=nth[-1])
     if pending is not None and pending["paired"].iloc[0]:
-        yield pending.assign(repeated=False)[["key", "id", "first", "count", "repeated", "nth"]]
+        yield pending.assign(repeated=False)[columns]
 
 
 def order_id(text: Column) -> Column:
@@ -208,24 +241,17 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
                     rows = []
             yield pd.DataFrame(rows, columns=["key", "id", "first", "piece"])
 
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each string of the pieces as a piece of its own, with a 128-bit hash as key and content."""
-        def hashed(places: list[tuple[int, int]], hashes: list[bytes]) -> pd.DataFrame:
-            (doc, first), (key, content) = np.array(places, np.int64).reshape(-1, 2).T, np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2).T
-            return pd.DataFrame({"id": doc, "key": key, "content": content, "first": first, "count": 1})
-
-        for batch in batches:
-            places, hashes = [], []
-            for doc, text, own in zip(batch["id"], batch["text"], batch["own"]):
-                raw = text.encode("utf-8", "replace")
-                for p in own:
-                    starts = range(p["first"], p["first"] + p["count"])
-                    places += [(doc, i) for i in starts]
-                    hashes += [hashlib.blake2b(raw[i:i + length], digest_size=16).digest() for i in starts]
-                    if len(places) > 50_000:
-                        yield hashed(places, hashes)
-                        places, hashes = [], []
-            yield hashed(places, hashes)
+    def narrowed(width: int):
+        def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                grams = batch["gram"] if "gram" in batch else gram_places(batch["piece"].tolist(), batch["key"].to_numpy())
+                rows = [
+                    (doc, key, content, first + at, count, piece[at:at + count + length - 1], gram - at)
+                    for doc, first, piece, gram in zip(batch["id"], batch["first"], batch["piece"], grams)
+                    for key, content, at, count in narrower(piece, int(gram), length, width)
+                ]
+                yield pd.DataFrame(rows, columns=["id", "key", "content", "first", "count", "piece", "gram"])
+        return cut
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = None
@@ -251,22 +277,27 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 
     texts = docs.select(order_id(text_or_empty()).alias("id"), text_or_empty().alias("text"))
 
-    def settled(cut: DataFrame) -> DataFrame:
-        return cut.repartition("key").sortWithinPartitions("key", "content", "id", "first").mapInPandas(split_equal, SPLIT)
+    def settled(cut: DataFrame, own: str = "") -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Places of repeated pieces, pieces left to compare, and keys with more of these than a block holds."""
+        split = cut.repartition("key").sortWithinPartitions("key", "content", "id", "first").mapInPandas(split_equal, SPLIT + own)
+        split = written(split, "repeated-pieces")
+        left = split.where("not repeated")
+        return split.where("repeated").select("id", "first", "count"), left, written(left.where(F.col("nth") == FULL).select("key"), "full-keys")
 
-    def with_text(some: DataFrame) -> DataFrame:
+    def sliced(some: DataFrame) -> DataFrame:
         own = some.groupBy("id").agg(F.collect_list(F.struct("key", "first", "count")).alias("own"))
-        return texts.join(own, "id").dropDuplicates(["id"])
-
-    split = written(settled(texts.mapInPandas(pieces, PIECES)), "repeated-pieces")
-    starts, mixed = split.where("repeated").select("id", "first", "count"), split.where("not repeated")
-    crowded = written(mixed.where(F.col("nth") == CROWD).select("key"), "crowded-keys")
-    if not crowded.isEmpty():
-        alone = settled(with_text(mixed.join(crowded, "key", "left_semi")).mapInPandas(strings, PIECES))
-        starts = starts.unionByName(alone.where("repeated").select("id", "first", "count"))
-        mixed = mixed.join(crowded, "key", "left_anti")
-    sliced = with_text(mixed).mapInPandas(slices, "key long, id long, first int, piece binary")
-    starts = starts.unionByName(sliced.repartition("key").sortWithinPartitions("key").mapInPandas(compare, "id long, first int, count int"))
+        return texts.join(own, "id").dropDuplicates(["id"]).mapInPandas(slices, "key long, id long, first int, piece binary")
+
+    starts, left, full = settled(texts.mapInPandas(pieces, PIECES))
+    blocks, large = sliced(left.join(full, "key", "left_anti")), sliced(left.join(full, "key", "left_semi"))
+    width = length - GRAM + 1
+    while width > 1 and not full.isEmpty():  # at a width of 1 a key is a whole string
+        width = -(-width // PARTS)
+        more, left, full = settled(large.mapInPandas(narrowed(width), PIECES + OWN), OWN)
+        starts = starts.unionByName(more)
+        blocks = blocks.unionByName(left.join(full, "key", "left_anti").select("key", "id", "first", "piece"))
+        large = left.join(full, "key", "left_semi")
+    starts = starts.unionByName(blocks.repartition("key").sortWithinPartitions("key").mapInPandas(compare, "id long, first int, count int"))
     return written(starts.groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("first", (F.col("first") + F.col("count") + length - 1).alias("end")))).alias("spans"),
     ), "repeated-spans")

@@ -70,3 +70,24 @@ def test_passage_in_very_many_documents_is_compared_in_small_blocks(spark, monke
     expected = brute(rows, 100)
     result = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_removed) for r in result} == expected
+
+
+def test_narrower_keys_agree_on_equal_strings():
+    rng = random.Random(4)
+    letters = lambda n: "".join(rng.choice("ab") for _ in range(n)).encode()
+    shared = letters(140)
+    texts = [letters(rng.randint(0, 60)) + shared[rng.randint(0, 9):] + letters(rng.randint(0, 60)) for _ in range(40)]
+    for width in (18, 5, 2, 1):
+        keys, contents = {}, {}
+        for text in texts:
+            key, first, count = bwt_merge.cut_pieces(np.frombuffer(text, np.uint8), 100)
+            pieces = [text[a:a + n + 99] for a, n in zip(first, count)]
+            for piece, gram, n in zip(pieces, bwt_merge.gram_places(pieces, key), count):
+                starts = []
+                for new, content, at, size in bwt_merge.narrower(piece, int(gram), 100, width):
+                    starts += range(at, at + size)
+                    contents.setdefault(new, set()).add(content)
+                    for i in range(at, at + size):
+                        assert keys.setdefault(piece[i:i + 100], new) == new
+                assert sorted(starts) == list(range(n))
+        assert width > 1 or all(len(c) == 1 for c in contents.values())
