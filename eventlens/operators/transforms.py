@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.session import scratch_dir
+
 
 def filter_contains(df: DataFrame, column: str, needle: str) -> DataFrame:
     """Rows whose ``column`` contains ``needle`` (case-sensitive); nulls never match."""
@@ -36,6 +38,17 @@ def route_rows(df: DataFrame, is_side: Column, side: str, main: str = "main", co
     return df.withColumn(column, F.when(is_side, F.lit(side)).otherwise(F.lit(main)))
 
 
+def separate_outputs(df: DataFrame, column: str, out: str | None = None) -> DataFrame:
+    """Write the rows of each ``column`` value to a table of their own, in one pass, and return them all.
+
+    The tables are the folders ``<column>=<value>`` of ``out``, a new folder
+    (default: below the checkpoint folder), for consumers of one output alone.
+    """
+    out = out or scratch_dir(df.sparkSession, "outputs")
+    df.write.partitionBy(column).parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out).select(*df.columns)
+
+
 def rebalance(df: DataFrame, n: int) -> DataFrame:
     """Spread rows evenly (round robin) over ``n`` partitions."""
     return df.repartition(n)

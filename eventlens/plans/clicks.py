@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import ms_to_ts
 from eventlens.operators import lateness
-from eventlens.operators.joins import as_of_value
+from eventlens.operators.joins import named_by_control
 from eventlens.operators.transforms import filter_contains as _filter_contains
 from eventlens.operators.transforms import filter_equals as _filter_equals
 from eventlens.operators.transforms import rebalance as _rebalance
 from eventlens.operators.transforms import replicate_rows as _replicate_rows
-from eventlens.operators.transforms import route_rows
+from eventlens.operators.transforms import route_rows, separate_outputs
 from eventlens.operators.windows import session_counts, tumbling_counts
+from eventlens.session import materialize
 from eventlens.sources.tables import read_table
 
 CLICK_COLUMNS = ["offset", "user", "url", "ts", "received"]
@@ -36,8 +37,9 @@ def filter_equals(spark: SparkSession, data_dir: str, *, name: str = "quietlynx"
 
 def rebalance(spark: SparkSession, data_dir: str, *, n: int = 4) -> DataFrame:
     """All clicks, spread evenly over ``n`` partitions although busy users made some larger; ``part`` names each row's."""
-    by_user = _clicks(spark, data_dir).repartition("user")
-    return _rebalance(by_user.select(*CLICK_COLUMNS), n).withColumn("part", F.spark_partition_id())
+    # Stored in between: of two repartitions in one plan Spark would leave out the first.
+    by_user = materialize(_clicks(spark, data_dir).select(*CLICK_COLUMNS).repartition("user"))
+    return _rebalance(by_user, n).withColumn("part", F.spark_partition_id())
 
 
 def replicate_rows(
@@ -107,12 +109,15 @@ def watermark_audit(spark: SparkSession, data_dir: str, *, delay_ms: int = 5_000
     )
 
 
-def late_rows(spark: SparkSession, data_dir: str, *, delay_ms: int = 0) -> DataFrame:
-    """Every click with a time, routed to 'main' or, if at or behind its watermark, to 'late'."""
+def late_rows(spark: SparkSession, data_dir: str, *, delay_ms: int = 0, out: str | None = None) -> DataFrame:
+    """Every click with a time, routed to 'main' or, if at or behind its watermark, to 'late'.
+
+    Each route is a table of its own in the new folder ``out``.
+    """
     clicks = _clicks(spark, data_dir).where(F.col("ts").isNotNull())
     marked = lateness.with_watermark(clicks, "ts", "offset", delay_ms)
     is_late = F.col("wm").isNotNull() & (F.col("ts") <= F.col("wm"))
-    return route_rows(marked, is_late, "late").select(*CLICK_COLUMNS, "route")
+    return separate_outputs(route_rows(marked, is_late, "late").select(*CLICK_COLUMNS, "route"), "route", out)
 
 
 def _classified(spark: SparkSession, data_dir: str, delay_ms: int, lateness_ms: int, size_ms: int) -> DataFrame:
@@ -126,9 +131,12 @@ def _window_cols(ws: str = "_ws", size_ms: int = TEN_S):
 
 
 def window_late_rows(
-    spark: SparkSession, data_dir: str, *, size_ms: int = TEN_S, delay_ms: int = 5_000
+    spark: SparkSession, data_dir: str, *, size_ms: int = TEN_S, delay_ms: int = 5_000, out: str | None = None
 ) -> DataFrame:
-    """Per-user window counts of rows that arrived in time, plus each row whose window had closed."""
+    """Per-user window counts of rows that arrived in time, plus each row whose window had closed.
+
+    Counts and diverted rows are tables of their own in the new folder ``out``.
+    """
     c = _classified(spark, data_dir, delay_ms, 0, size_ms)
     counted = c.where(F.col("lateness_class") == lateness.ON_TIME).groupBy("user", "_ws").agg(
         F.count(F.lit(1)).alias("cnt")
@@ -139,13 +147,16 @@ def window_late_rows(
     diverted = c.where(F.col("lateness_class") != lateness.ON_TIME).select(
         F.lit("diverted").alias("kind"), "user", *_window_cols("_ws", size_ms), F.lit(None).cast("bigint").alias("cnt"), "offset"
     )
-    return counts.unionByName(diverted)
+    return separate_outputs(counts.unionByName(diverted), "kind", out)
 
 
 def allowed_lateness(
-    spark: SparkSession, data_dir: str, *, size_ms: int = TEN_S, delay_ms: int = 5_000, lateness_ms: int = 5_000
+    spark: SparkSession, data_dir: str, *, size_ms: int = TEN_S, delay_ms: int = 5_000, lateness_ms: int = 5_000, out: str | None = None
 ) -> DataFrame:
-    """Window counts that stay open ``lateness_ms`` after closing; stragglers re-fire, later rows divert."""
+    """Window counts that stay open ``lateness_ms`` after closing; stragglers re-fire, later rows divert.
+
+    Firings and diverted rows are tables of their own in the new folder ``out``.
+    """
     c = _classified(spark, data_dir, delay_ms, lateness_ms, size_ms)
     fires = lateness.window_fires(c, ["user"], "offset").select(
         F.lit("fire").alias("kind"), "user", *_window_cols("_ws", size_ms), "cnt", F.col("offset_of").alias("offset")
@@ -153,7 +164,7 @@ def allowed_lateness(
     diverted = c.where(F.col("lateness_class") == lateness.DIVERTED).select(
         F.lit("diverted").alias("kind"), "user", *_window_cols("_ws", size_ms), F.lit(None).cast("bigint").alias("cnt"), "offset"
     )
-    return fires.unionByName(diverted)
+    return separate_outputs(fires.unionByName(diverted), "kind", out)
 
 
 def window_revisions(
@@ -204,7 +215,8 @@ def control_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks whose user equals the control value in force at the click's time."""
     clicks = _clicks(spark, data_dir).where(F.col("ts").isNotNull())
     controls = read_table(spark, data_dir, "control_feed")
-    tagged = as_of_value(
-        clicks, controls, event_ts="ts", control_ts="ts", control_order="seq", control_value="query", out="_query"
+    named = named_by_control(
+        clicks.select(*CLICK_COLUMNS), controls,
+        event_ts="ts", event_key="user", control_ts="ts", control_order="seq", control_value="query",
     )
-    return tagged.where(F.col("_query") == F.col("user")).select(*CLICK_COLUMNS)
+    return named.select(*CLICK_COLUMNS)

@@ -702,7 +702,7 @@ def control_filter_stream(
     decided; the others wait in state.  The control history is small and is
     read by every task deciding clicks.  End of input decides the rest.
     """
-    from eventlens.operators.joins import as_of_value
+    from eventlens.operators.joins import named_by_control
 
     out = _out(spark, out, "control_filter_stream")
     store = BatchStore(spark, f"{out}/state")
@@ -718,9 +718,8 @@ def control_filter_stream(
     )
 
     def decide(pending: DataFrame, history: DataFrame) -> DataFrame:
-        tagged = as_of_value(pending, history, event_ts="ts", control_ts="ts", control_order="seq",
-                             control_value="query", out="_query")
-        return tagged.where(F.col("_query") == F.col("user")).select(*click_cols)
+        return named_by_control(pending.select(*click_cols), history,
+                                event_ts="ts", event_key="user", control_ts="ts", control_order="seq", control_value="query")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -1,10 +1,12 @@
 """Small hand-built inputs with known results, one per rule and boundary of the jobs."""
 
 import datetime as dt
+import random
 import uuid
 
 from pyspark.sql import functions as F
 
+from eventlens.operators.joins import named_by_control
 from eventlens.plans import behavior, clicks, events, io, ledgers
 from eventlens.sources.upsert import changes
 from eventlens.streaming import sequential
@@ -177,6 +179,37 @@ def test_control_filter(spark, tmp_path):
     assert rows(clicks.control_filter(spark, d), "user", "ts") == [("Bob", 7 * S), ("Mary", 3 * S)]
 
 
+def test_controls_are_shared_or_carried_along_with_equal_results(spark):
+    rng = random.Random(2)
+    names = ["a", "b", " a", None]
+    controls = [(rng.randint(10, 60), i, rng.choice(names)) for i in range(30)]
+    events = [(i, rng.choice(names), rng.choice([None, *range(0, 80)])) for i in range(400)]
+    expected = []
+    for i, user, ts in events:
+        before = [c for c in controls if ts is not None and c[0] <= ts]
+        if before and user is not None and max(before, key=lambda c: c[:2])[2] == user:
+            expected.append(i)
+    ev = spark.createDataFrame(events, "id long, user string, ts long")
+    ct = spark.createDataFrame(controls, "since long, seq long, query string")
+    how = dict(event_ts="ts", event_key="user", control_ts="since", control_order="seq", control_value="query")
+    shared = named_by_control(ev, ct, **how)
+    assert sorted(r.id for r in shared.collect()) == expected
+    assert "Exchange hashpartitioning" not in shared._jdf.queryExecution().toString()
+    carried = named_by_control(ev.where("ts is not null"), ct, **how, shared_bytes=0)
+    assert sorted(r.id for r in carried.collect()) == expected
+    assert named_by_control(ev, ct.limit(0), **how).count() == 0
+
+
+def test_late_rows_have_tables_of_their_own(spark, tmp_path):
+    d = write_tables(spark, tmp_path / "in", {"click_log": [click(0, 0), click(1, 30 * S), click(2, S), click(3, 31 * S)]})
+    clicks.late_rows(spark, d, out=f"{tmp_path}/late")
+    assert [r.offset for r in spark.read.parquet(f"{tmp_path}/late/route=late").collect()] == [2]
+    for job, name in ((clicks.window_late_rows, "windows"), (clicks.allowed_lateness, "allowed")):
+        both = job(spark, d, out=f"{tmp_path}/{name}")
+        side = spark.read.parquet(f"{tmp_path}/{name}/kind=diverted")
+        assert [r.offset for r in side.collect()] == [2] == [r.offset for r in both.where("kind = 'diverted'").collect()]
+
+
 def test_rising_alert_cancel_and_fire(spark, tmp_path):
     readings = [(i, "s", float(v), at(int(t * 1000))) for i, (v, t) in enumerate([(1, 0), (2, .3), (2, .6), (3, .9), (4, 1.5), (0, 1.8)])]
     d = write_tables(spark, tmp_path, {"sensor_readings": readings})
