@@ -22,15 +22,24 @@ RAW = {"script", "style", "noscript", "template", "title", "textarea", "select",
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "aside", "nav", "header", "footer", "form", "table", "td", "ul", "ol", "dl", "figure", "details", "dialog"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s",
           "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Blocks that count as containers only if their names mark them as beside the article.
+MARKED = {"p", "li", "dt", "dd", "blockquote", "pre", "tr", "address"}
+#: They may stand in a paragraph; any other block ends it.
+IN_PARAGRAPH = {"area", "audio", "br", "canvas", "embed", "img", "input", "map", "picture", "source", "svg", "track", "video"}
+#: What an item or table cell ends when it begins, unless a list or table in between holds both.
+ENDS = {"td": {"td"}, "th": {"td"}, "tr": {"td", "tr"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
+LISTS = {"table", "ul", "ol", "dl"}
+#: Containers nested deeper than this have the path of the one at this depth.
+DEPTH = 100
 ASIDE = {"nav", "aside", "footer", "form", "dialog", "head"}
 #: Words in a class, id or role that mark what stands beside an article.
 ASIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
     "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
-    "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "related", "replies", "responses", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 #: Those that name what readers wrote, which may well be longer than the article.
-REPLY_WORDS = {"comment", "comments", "disqus", "replies"}
+REPLY_WORDS = {"comment", "comments", "disqus", "replies", "responses"}
 #: A name with one of these ("no-sidebar", "content-with-sidebar") tells how a page is laid out, not what a container is.
 LAYOUT_WORDS = {"has", "no", "not", "with", "without"}
 #: A path through an article or main element, and the length from which a block is prose rather than a label or link.
@@ -76,7 +85,7 @@ def page_blocks(page: str | None) -> list[tuple[str, bool, str]]:
     """
     page = page or ""
     blocks: list[tuple[int, str, str]] = []
-    stack: list[tuple[str, str, int]] = [("", "", 0)]
+    stack: list[tuple[str, str, int, bool]] = [("", "", 0, False)]  # tag, path, number, whether in an article
     containers: list[tuple[int, str, bool, set[str]]] = [(0, "", False, set())]
     lengths = [0]
     parts: list[str] = []
@@ -99,22 +108,35 @@ def page_blocks(page: str | None) -> list[tuple[str, bool, str]]:
         if tag in INLINE:
             continue
         close_block()
-        if tag in RAW and not closing:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        elif tag in CONTAINERS or tag == "head":
-            if closing:
+        holder = tag in CONTAINERS or tag == "head"
+        if closing:
+            if holder:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
                 if depth:
                     del stack[depth:]
-            elif not attributes.endswith("/"):
-                names = " ".join(n.strip("\"'") for n in NAMES.findall(attributes)).lower()
-                words = set(re.split(r"[^a-z]+", names))
-                inside = "article" in (name for name, _, _ in stack)
-                containers.append((stack[-1][2], tag, tag in ASIDE or (tag == "header" and not inside), aside_words(names)))
+            elif stack[-1][0] == tag:
+                stack.pop()
+            continue
+        if stack[-1][0] == "p" and tag not in IN_PARAGRAPH:
+            stack.pop()
+        if tag in ENDS:
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in ENDS[tag] or stack[i][0] in LISTS), 0)
+            if stack[depth][0] in ENDS[tag]:
+                del stack[depth:]
+        empty = attributes.endswith("/")
+        if tag in RAW:
+            end = None if empty and tag == "svg" else re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
+            at = end.end() if end else at if empty else len(page)
+        elif (holder or tag in MARKED) and not empty:
+            names = " ".join(n.strip("\"'") for n in NAMES.findall(attributes)).lower()
+            marks = aside_words(names)
+            _, path, parent, inside = stack[-1]
+            if holder and len(stack) <= DEPTH:
+                path = f"{path}/{'.'.join([tag, *sorted(set(re.split(r'[^a-z]+', names)) - {''})])}"
+            if holder or marks:
+                containers.append((parent, tag, tag in ASIDE or (tag == "header" and not inside), marks))
                 lengths.append(0)
-                step = ".".join([tag, *sorted(words - {""})])
-                stack.append((tag, f"{stack[-1][1]}/{step}", len(containers) - 1))
+                stack.append((tag, path, len(containers) - 1, inside or tag == "article"))
     parts.append(page[at:])
     close_block()
     beside = beside_article(containers, lengths)
@@ -165,7 +187,8 @@ def extract_main_text(pages: DataFrame, columns: list[str] | None = None) -> Dat
     (menus, headers, footers, sidebars, notices, adverts, forms, comments) is
     left out wherever it is.
 
-    Null or empty html: empty text and a null container.  Null addresses form
+    Null or empty html: empty text and a null container.  Empty table: no rows.
+    Very long pages: read whole, one at a time.  Null addresses form
     one host.  Repeated rows: extracted each, and each votes.  Broken markup:
     read as far as it goes.  ``columns`` (default: all) are carried along; those
     with a result's name are replaced.

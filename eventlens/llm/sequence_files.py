@@ -177,4 +177,5 @@ def read_documents(files: DataFrame) -> DataFrame:
 
     before = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     placed = files.withColumn("first", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    return placed.repartition(F.col("path")).mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # One task per file: without a number Spark would merge partitions with so few rows.
+    return placed.repartition(max(1, files.count())).mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -1,6 +1,7 @@
 """Scoring models, near duplicates and page extraction on small rows that the tests make up."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -124,6 +125,28 @@ def test_main_text_by_host(spark):
     assert page_blocks("<p>a<script>b") == [("", False, "a")]
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<article><p>One <svg class="icon"/>two</p><p>three</p></article>', "One two three"),
+    ("<article><p>a<svg><path/>no</svg>b<iframe src=x /><p>c</article>", "a b c"),
+    ('<article><p>a<p class="advert">Buy<br>now<p>b<ul><li>c<li class="share">Tell<li>d</ul><p class="cookie-notice">We bake</p>e</article>', "a b c d e"),
+    ('<article><p>a</p></article><section class="user-responses"><p>Nice one, but far longer than the article</p></section>', "a"),
+    ('<article><ul><li class="promo">x<ul><li>y</li></ul>z</li><li>a</ul><table><tr><td>b<td class="ad">x<td>c</table></article>', "a b c"),
+])
+def test_marked_blocks_go_and_text_after_empty_elements_stays(page, text):
+    # The expected texts are made up for the test; so are the pages.
+    assert " ".join(" ".join(t for _, beside, t in page_blocks(page) if not beside).split()) == text
+
+
+@pytest.mark.parametrize("tag", ["td", "div"])
+def test_many_unclosed_containers_need_little_memory(tag):
+    page = "<table><tr>" + "".join(f'<{tag} class="cell">{i}' for i in range(50_000))
+    tracemalloc.start()
+    blocks = page_blocks(page)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(blocks) == 50_000 and peak < 100e6 and sum(len(path) for path, _, _ in blocks) < 60e6
+
+
 @pytest.mark.parametrize("page", [
     '<body class="no-sidebar"><p>{}</p><div class="sidebar">x</div></body>',
     '<body class="widget"><p>{}</p><div class="widget">x</div></body>',
