@@ -207,8 +207,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     copies takes a few comparisons per text, and no link is lost for want of
     the right leader.
 
-    Null or empty text: equal to all others without words, similar to nothing
-    else.  Null ``doc_id``: kept; a class of such rows alone has a null id.
+    Null text: as empty.  Texts without words: linked to equal ones only.  Null ``doc_id``: kept; a class of such rows alone has a null id.
     Repeated rows: equal texts.  Empty table: no rows.
     """
     ship_code()

@@ -171,6 +171,16 @@ def test_articles_without_an_element_are_taken_whole(spark):
     assert texts == [both, lead + " ".join(["one more thing to buy"] * 40), both, both, text.strip(), text.strip()]
 
 
+def test_pipeline_keeps_one_of_equal_rows(spark, odd_documents, sf001):
+    text = " ".join(f"word{i}" for i in range(60))
+    copies = [(70, text), (70, text), (None, text), (60, text + " more"), (None, "alone " * 9), (None, "alone " * 9), (80, "another text of a few words")]
+    docs = odd_documents.unionByName(spark.createDataFrame([(i, t, "en", "s", 1, 1, "x", "y") for i, t in copies], odd_documents.schema))
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, sf001)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 0, 1, 2, 4, 5, 7, 8, 9, 60, 80]
+    assert corpus_pipeline.keep_one_of_each_class(spark, docs.limit(0), sf001).count() == 0
+
+
 def test_pipeline_keeps_clean_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     columns, before = docs.columns, docs.count()
