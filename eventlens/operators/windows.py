@@ -55,8 +55,10 @@ def hop_counts_ms(
 
     Each row lies in ``size_ms / slide_ms`` windows.  Instead of expanding
     every row that many times, rows are first counted per (key, slide, first
-    window) -- a map-side partial aggregate that collapses hot keys -- and
-    only those counts are expanded to windows and summed.
+    window) -- a map-side partial aggregate that collapses hot keys.  Each of
+    those counts enters at its first window and leaves after its last, so a
+    running sum over these steps is the count of every window from one step to
+    the next, and windows are written out without holding them in memory.
 
     ``closed_before`` (epoch ms, optional) makes a row count only toward
     windows whose end is greater than it: the windows that were still open
@@ -82,14 +84,18 @@ def hop_counts_ms(
         .agg(F.sum("_w").alias("_n"))
     )
     if keys:
-        # Move the (already combined) slide counts by key, so the expansion to
-        # windows and the final sum run where they are, without shuffling
-        # the expanded rows.  A hot key has at most one row per slide here.
-        pre = pre.repartition(*keys)
-    expanded = pre.select(
-        *keys, "_s", "_n", F.explode(F.sequence(F.col("_f"), F.lit(per_row).cast("bigint"))).alias("_j")
-    ).withColumn("_we", (F.col("_s") + F.col("_j")) * slide_ms)
-    return expanded.groupBy(*keys, "_we").agg(F.sum("_n").alias(out))
+        # A fixed number of partitions: tasks merged by the size of these counts
+        # would be too large for the windows they grow into.
+        pre = pre.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    enters = F.struct((F.col("_s") + F.col("_f")).alias("at"), F.col("_n").alias("change"))
+    leaves = F.struct((F.col("_s") + per_row + 1).alias("at"), (-F.col("_n")).alias("change"))
+    steps = pre.select(*keys, F.inline(F.array(enters, leaves)))
+    w = Window.partitionBy(*keys).orderBy("at")
+    running = steps.select(
+        *keys, "at", F.sum("change").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(out), F.lead("at").over(w).alias("_next")
+    ).where((F.col(out) > 0) & (F.col("_next") > F.col("at")))
+    windows = running.select(*keys, out, F.explode(F.sequence("at", F.col("_next") - 1)).alias("_e"))
+    return windows.select(*keys, (F.col("_e") * slide_ms).alias("_we"), out)
 
 
 def sliding_counts(
