@@ -6,7 +6,7 @@ from eventlens.plans import behavior
 from tests.tables import write_tables
 
 
-@pytest.mark.parametrize("job", [behavior.sliding_count])
+@pytest.mark.parametrize("job", [behavior.sliding_count, behavior.sql_hop_count])
 def test_windows_are_written_out_after_the_last_shuffle(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     after = plan[: plan.index("Generate explode")]
