@@ -2,11 +2,11 @@
 
 import pytest
 
-from eventlens.plans import behavior
+from eventlens.plans import behavior, events
 from tests.tables import write_tables
 
 
-@pytest.mark.parametrize("job", [behavior.sliding_count, behavior.sql_hop_count])
+@pytest.mark.parametrize("job", [behavior.sliding_count, behavior.sql_hop_count, events.window_count_periodic])
 def test_windows_are_written_out_after_the_last_shuffle(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     after = plan[: plan.index("Generate explode")]
