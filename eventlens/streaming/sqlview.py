@@ -12,14 +12,26 @@ from eventlens.session import scratch_dir
 from eventlens.sources.behavior import behavior_views
 from eventlens.sources.tables import SCHEMAS, read_table
 from eventlens.sources.tablestore import create_table
-from eventlens.streaming.runner import run_available, table_stream
+from eventlens.streaming.process import use_rocksdb
+from eventlens.streaming.runner import table_stream
 
 VIEW = "product_views"
 
+# Counts per hour, every 5 minutes.  The 12 windows that end in the second half of
+# a two-hour span lie in that span, so they are counted as 12 columns of one
+# group: a view enters 2 groups, not 12, and a stream keeps as many fewer open.
+_WINDOW_COUNTS = ", ".join(f"count_if(slot BETWEEN {i} AND {i + 11})" for i in range(1, 13))
 HOURLY_VIEWS_SQL = f"""
-SELECT product_id, hop.end AS window_end, count(*) AS cnt
-FROM (SELECT product_id, window(ts, '1 hour', '5 minutes') AS hop FROM {VIEW}) v
-GROUP BY product_id, hop
+SELECT product_id, span.start + make_interval(0, 0, 0, 0, 1, 5 * (i + 1), 0) AS window_end, cnt
+FROM (
+  SELECT product_id, span, array({_WINDOW_COUNTS}) AS counts
+  FROM (
+    SELECT product_id, span, floor((unix_millis(ts) - unix_millis(span.start)) / 300000) AS slot
+    FROM (SELECT product_id, ts, window(ts, '2 hours', '1 hour') AS span FROM {VIEW})
+  )
+  GROUP BY product_id, span
+) LATERAL VIEW posexplode(counts) AS i, cnt
+WHERE cnt > 0
 """
 
 # A line that ends the stream: its time is past every window.
@@ -51,6 +63,7 @@ def stream_view(
     ``out``.  The last run closes all windows; set ``last_run=False`` while more
     files are to follow.
     """
+    use_rocksdb(spark)
     out = (out or scratch_dir(spark, "stream_view")).rstrip("/")
     result = result or f"view_counts_{uuid.uuid4().hex[:12]}"
     ending = f"{out}/ending"

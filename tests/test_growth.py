@@ -11,3 +11,13 @@ def test_windows_are_written_out_after_the_last_shuffle(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     after = plan[: plan.index("Generate explode")]
     assert not any(step in after for step in ("Exchange", "Aggregate", "Join"))
+
+
+def test_a_streamed_view_keeps_two_groups_per_view(spark, tmp_path):
+    from eventlens.streaming.sqlview import stream_view
+
+    d = write_tables(spark, tmp_path, {"behavior_log": [(1, "u,p,c,pv,1740960003")]})
+    assert stream_view(spark, d, out=str(tmp_path / "job"), last_run=False).count() == 0
+    state = spark.read.format("statestore").load(f"{tmp_path}/job/checkpoint")
+    assert state.count() <= 2
+    assert stream_view(spark, d, out=str(tmp_path / "job"), result="views_of_p").count() == 12
