@@ -21,3 +21,9 @@ def test_a_streamed_view_keeps_two_groups_per_view(spark, tmp_path):
     state = spark.read.format("statestore").load(f"{tmp_path}/job/checkpoint")
     assert state.count() <= 2
     assert stream_view(spark, d, out=str(tmp_path / "job"), result="views_of_p").count() == 12
+
+
+@pytest.mark.parametrize("job", [behavior.window_leader])
+def test_hop_windows_are_not_grouped_again(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("Generate explode")]
