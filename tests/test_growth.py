@@ -3,6 +3,7 @@
 import pytest
 
 from eventlens.plans import behavior, events
+from eventlens.streaming import jobs
 from tests.tables import write_tables
 
 
@@ -23,7 +24,7 @@ def test_a_streamed_view_keeps_two_groups_per_view(spark, tmp_path):
     assert stream_view(spark, d, out=str(tmp_path / "job"), result="views_of_p").count() == 12
 
 
-@pytest.mark.parametrize("job", [behavior.window_leader, behavior.sql_window_top_n])
+@pytest.mark.parametrize("job", [behavior.window_leader, behavior.sql_window_top_n, jobs.sliding_count_stream])
 def test_hop_windows_are_not_grouped_again(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[: plan.index("Generate explode")]
