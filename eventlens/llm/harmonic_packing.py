@@ -5,8 +5,9 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,26 +75,18 @@ def best_fit(pieces: list[tuple], capacity: int, first_id: int) -> Iterator[tupl
         yield from place(members, 0, first_id + number)
 
 
-def _frames(rows: Iterator[tuple], size: int = 4000) -> Iterator[pd.DataFrame]:
-    batch = []
-    for row in rows:
-        batch.append(row)
-        if len(batch) == size:
-            yield _frame(batch)
-            batch = []
-    if batch:
-        yield _frame(batch)
+def _batches(rows: Iterator[tuple], size: int = 500) -> Iterator[pa.RecordBatch]:
+    """Rows of ``PIECE`` a few at a time, since each may hold a whole sequence's ids."""
+    while some := list(islice(rows, size)):
+        columns = zip(COLUMNS, zip(*some))
+        yield pa.RecordBatch.from_pydict({c: pa.array(v, pa.binary() if c == "ids" else pa.int64()) for c, v in columns})
 
 
-def _frame(batch: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(batch, columns=COLUMNS)
-    return frame.astype({c: "Int64" for c in COLUMNS if c != "ids"})
-
-
-def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+def _rows(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[tuple]:
+    """Rows as Python values, one at a time, so that a batch of long texts is not held twice."""
     for batch in batches:
-        for row in batch[COLUMNS[:5]].itertuples(index=False, name=None):
-            yield (None if pd.isna(row[0]) else int(row[0]), *row[1:])
+        for row in zip(*(batch[c] for c in columns)):
+            yield tuple(value.as_py() for value in row)
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, end_id: int = 2,
@@ -115,29 +108,28 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 4096, e
     ship_code()
     end = int(end_id).to_bytes(4, "little")
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_json)
 
         def pieces():
-            for batch in batches:
-                for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                    ids = encoder.encode(text) + end
-                    start, doc = 0, None if pd.isna(doc_id) else int(doc_id)
-                    for length in cut_lengths(len(ids) // 4, capacity, slack):
-                        yield doc, start, length, len(ids) // 4, ids[4 * start:4 * (start + length)]
-                        start += length
+            for doc_id, text in _rows(batches, ["doc_id", "text"]):
+                ids = encoder.encode(text) + end
+                start = 0
+                for length in cut_lengths(len(ids) // 4, capacity, slack):
+                    yield doc_id, start, length, len(ids) // 4, ids[4 * start:4 * (start + length)]
+                    start += length
 
-        yield from _frames(fill_classes(pieces(), capacity, TaskContext.get().partitionId() << 32))
+        yield from _batches(fill_classes(pieces(), capacity, TaskContext.get().partitionId() << 32))
 
-    def refill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from _frames(fill_classes(_rows(batches), capacity, (1 << 61) + (TaskContext.get().partitionId() << 32)))
+    def refill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _batches(fill_classes(_rows(batches, COLUMNS[:5]), capacity, (1 << 61) + (TaskContext.get().partitionId() << 32)))
 
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from _frames(best_fit(list(_rows(batches)), capacity, 1 << 62))
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _batches(best_fit(list(_rows(batches, COLUMNS[:5])), capacity, 1 << 62))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    first = written(texts.mapInPandas(encode, PIECE), "packing")
+    first = written(texts.mapInArrow(encode, PIECE), "packing")
     unfilled = F.col("sequence_id").isNull()
-    second = written(first.where(unfilled).repartition("class").mapInPandas(refill, PIECE), "packing-rest")
-    last = second.where(unfilled).repartition(1).mapInPandas(finish, PIECE)
+    second = written(first.where(unfilled).repartition("class").mapInArrow(refill, PIECE), "packing-rest")
+    last = second.where(unfilled).repartition(1).mapInArrow(finish, PIECE)
     return first.where(~unfilled).unionByName(second.where(~unfilled)).unionByName(last)

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from eventlens.llm.harmonic_packing import cut_lengths, pack_documents
+from eventlens.llm.harmonic_packing import _batches, cut_lengths, pack_documents
 from eventlens.llm.sequence_files import SequenceFile, read_documents, write_sequences
 from eventlens.llm.tokens import WordEncoder, default_tokenizer_path, load_tokenizer
 
@@ -31,6 +31,19 @@ def test_word_by_word_ids_equal_whole_text_ids(text):
     assert np.frombuffer(ENCODER.encode(text), "<u4").tolist() == WHOLE.encode(text, add_special_tokens=False).ids
 
 
+def test_few_words_are_remembered_and_frequent_ones_stay():
+    encoder = WordEncoder(TOKENIZER, remembered=50)
+    for i in range(500):
+        encoder.encode(f"often word{i}")
+    assert len(encoder.words) + len(encoder.older_words) <= 54
+    assert b"often" in {**encoder.words, **encoder.older_words}
+
+
+def test_packed_rows_leave_in_small_batches():
+    rows = ((1, i, 4096, 4096 * 2000, b"\0" * 16384, 1, i, 0) for i in range(2000))
+    assert max(batch.nbytes for batch in _batches(rows)) < 10_000_000
+
+
 @given(st.integers(1, 40_000))
 def test_cut_pieces_nearly_fill_their_share(tokens):
     lengths = cut_lengths(tokens, 4096, 0.02)
