@@ -29,6 +29,9 @@ def running_leader(
     Best is the highest ``score``; ties go to the smaller ``arrival`` value,
     i.e. the earlier arrival keeps the lead.
     """
+    # A fixed number of partitions: rows of large groups are small when shuffled,
+    # and tasks merged by that size would have too many of them to sort.
+    df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *group)
     w = Window.partitionBy(*group).orderBy(arrival).rowsBetween(Window.unboundedPreceding, 0)
     best = F.min(F.struct((-F.col(score)).alias("neg"), F.col(arrival).alias("id"))).over(w)
     return df.withColumn("_best", best).select(

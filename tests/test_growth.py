@@ -28,3 +28,8 @@ def test_a_streamed_view_keeps_two_groups_per_view(spark, tmp_path):
 def test_hop_windows_are_not_grouped_again(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[: plan.index("Generate explode")]
+
+
+def test_windows_with_a_leader_are_not_merged_into_few_tasks(spark, sf0001):
+    plan = behavior.window_leader(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan[: plan.index("Generate explode")]
