@@ -37,7 +37,14 @@ class KeyedResult:
         if not self.store.batch_ids("base"):
             self.store.put("base", batch_id, rows)
 
-    def current(self, upto: int | None = None) -> DataFrame | None:
+    def current(self, upto: int | None = None, *, spread_by: Sequence[str] | None = None) -> DataFrame | None:
+        """The latest row of every key, None before the first batch.
+
+        ``spread_by``, some of the keys, deals the rows over a fixed number of
+        partitions.  Results that are small when shuffled but have very many
+        keys are then not merged into few large tasks, and later grouping by
+        these keys needs no further shuffle.
+        """
         rows = self.store.all(self.name)
         base_ids = [b for b in self.store.batch_ids("base") if upto is None or b <= upto]
         if rows is None:
@@ -51,6 +58,8 @@ class KeyedResult:
             base = self.store.get("base", b).withColumn("batch_id", F.lit(b))
             rows = base.unionByName(rows.where(F.col("batch_id") > b))
         values = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
+        if spread_by:
+            rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *spread_by)
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_v")
         )

@@ -33,3 +33,9 @@ def test_hop_windows_are_not_grouped_again(spark, sf0001, job):
 def test_windows_with_a_leader_are_not_merged_into_few_tasks(spark, sf0001):
     plan = behavior.window_leader(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan[: plan.index("Generate explode")]
+
+
+def test_streamed_slides_are_not_merged_into_few_tasks(spark, sf0001):
+    plan = jobs.sliding_count_stream(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
+    assert "ENSURE_REQUIREMENTS" not in plan
