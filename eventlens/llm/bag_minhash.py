@@ -217,17 +217,19 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     buckets = nodes.select("digest", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("digest").alias("low"), F.max("digest").alias("high"), F.count("*").alias("size")).where("low != high").select("bucket", "size")
     members = written(buckets.join(shared, "bucket"), "buckets")
-    company = members.groupBy("digest").agg(F.sum("size").alias("company"))  # greatest for the text that the others come from
     wanted = members.select("digest").distinct().join(nodes.select("digest", "id"), "digest")
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), text_or_empty().alias("text")).withColumn("digest", digest(F.col("text")))
     texts = written(keyed.join(wanted, ["digest", "id"]).dropDuplicates(["digest"]).select("digest", "text"), "texts")
 
     def joined(found: DataFrame) -> DataFrame:
-        """The members with the classes that ``found`` links made one."""
+        """The class of every text after the ``found`` links made some classes one."""
         moved = components(found.select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))).toDF("root", "new_root")
-        return written(placed.join(moved, "root", "left").select("bucket", "digest", F.coalesce("new_root", "root").alias("root"), "company"), "placed")
+        return written(roots.join(moved, "root", "left").select("digest", F.coalesce("new_root", "root").alias("root")), "roots")
 
-    placed, turn = written(members.join(company, "digest").select("bucket", "digest", F.col("digest").alias("root"), "company"), "placed"), 0
+    company = F.sum("size").over(Window.partitionBy("digest"))  # greatest for the text that the others come from
+    placed = written(members.select("bucket", "digest", F.col("digest").alias("root"), company.alias("company")), "placed")
+    roots, turn = placed.select("digest", "root").distinct(), 0
+    count = roots.count()
     while True:
         order = F.struct(F.xxhash64("digest", F.lit(turn)) if turn else -F.col("company"), "digest", "root")
         leaders = placed.groupBy("bucket").agg(F.min(order).alias("leader"), F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
@@ -236,8 +238,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         found = written(verified(pairs.distinct(), texts, threshold), "near-links")
         links = found.count()
         if links:
-            placed, turn = joined(found), turn + 1
-        if links * 50 <= placed.select("digest").distinct().count():  # leaders have little left to find
+            roots, turn = joined(found), turn + 1
+            # A bucket of one class stays so, and needs no further look.
+            mixed = placed.join(leaders.select("bucket"), "bucket", "left_semi")
+            placed = written(mixed.drop("root").join(roots, "digest").select("bucket", "digest", "root", "company"), "placed")
+        if links * 50 <= count:  # leaders have little left to find
             break
 
     # Texts that still share buckets with other classes.
@@ -245,9 +250,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     pairs = candidates(texts.join(placed.join(mixed, "bucket").select("digest", "root").distinct(), "digest"), threshold)
     found = written(verified(pairs, texts, threshold), "near-links")
     if not found.isEmpty():
-        placed = joined(found)
+        roots = joined(found)
 
-    roots = placed.select("digest", "root").distinct()
     classes = nodes.join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
     sizes = classes.groupBy("root").agg(F.min(F.when(F.col("id") > -(1 << 63), F.col("id"))).alias("class_id"), F.sum("copies").alias("class_size"))
     named = classes.select("digest", "root").join(sizes, "root").select("digest", "class_id", "class_size")
